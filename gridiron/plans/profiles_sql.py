@@ -16,10 +16,12 @@ PLAY_COLUMNS = (
 
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in PLAY_COLUMNS)
 
-# Competitive scrimmage plays with their labels (CTE named "labelled").
-LABELLED_PLAYS_CTE = f"""
+
+def labelled_cte(source: str = "plays") -> str:
+    """CTEs ending in "labelled": competitive scrimmage plays of ``source`` with labels."""
+    return f"""
 scrimmage AS (
-  SELECT * FROM plays
+  SELECT * FROM {source}
   WHERE play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion',
                       'Fumble Recovery (Opponent)', 'Passing Touchdown', 'Rushing Touchdown',
                       'Pass Interception Return', 'Fumble Recovery (Own)',
@@ -53,6 +55,9 @@ labelled AS (
   FROM repaired
 )"""
 
+
+LABELLED_PLAYS_CTE = labelled_cte()
+
 SCRIMMAGE_PLAY_LABELS_SQL = f"""
 WITH {LABELLED_PLAYS_CTE}
 SELECT play_id, game_id, season, week, offense, defense, play_type, down, distance,
@@ -61,22 +66,26 @@ FROM labelled
 """
 
 
-def _pct(metric: str, table: str, key: str = "team") -> str:
+def _pct(metric: str, table: str, by_season: bool) -> str:
     """Averaged percentile rank of ``metric`` in ``table`` (rows with a value only)."""
+    same = " AND b.season = a.season" if by_season else ""
+    key = "season, team" if by_season else "team"
     return f"""
   SELECT {key}, {metric},
-         ((SELECT count(*) FROM {table} b WHERE b.{metric} < a.{metric})
-          + ((SELECT count(*) FROM {table} b WHERE b.{metric} = a.{metric}) + 1) / 2.0)
-         / (SELECT count(*) FROM {table} b WHERE b.{metric} IS NOT NULL) AS r
+         ((SELECT count(*) FROM {table} b WHERE b.{metric} < a.{metric}{same})
+          + ((SELECT count(*) FROM {table} b WHERE b.{metric} = a.{metric}{same}) + 1) / 2.0)
+         / (SELECT count(*) FROM {table} b WHERE b.{metric} IS NOT NULL{same}) AS r
   FROM {table} a WHERE {metric} IS NOT NULL"""
 
 
-def _metric_cte(name: str, side: str, value: str, where: str) -> str:
+def _metric_cte(name: str, side: str, value: str, where: str, by_season: bool) -> str:
+    key = "season, " if by_season else ""
     return f"""
 {name}_v AS (
-  SELECT {side} AS team, avg({value})::DOUBLE AS {name} FROM labelled WHERE {where} GROUP BY {side}
+  SELECT {key}{side} AS team, avg({value})::DOUBLE AS {name} FROM labelled WHERE {where}
+  GROUP BY {key}{side}
 ),
-{name}_r AS ({_pct(name, f"{name}_v")}
+{name}_r AS ({_pct(name, f"{name}_v", by_season)}
 )"""
 
 
@@ -101,28 +110,36 @@ _RANK_NAMES = [
 ]
 
 
-def _team_profiles_sql(season_filter: str = "TRUE") -> str:
-    ctes = ",".join(_metric_cte(n, s, v, f"({w}) AND {season_filter}") for n, s, v, w in _METRICS)
+def team_profiles_sql(source_ctes: str = "", source: str = "plays", by_season: bool = False) -> str:
+    """Team profile SQL over ``source`` (optionally defined by ``source_ctes``),
+    one aggregate and one left join per metric; ``by_season`` ranks each
+    season on its own and adds a leading season column."""
+    ctes = ",".join(_metric_cte(n, s, v, w, by_season) for n, s, v, w in _METRICS)
+    key = "season, " if by_season else ""
     run_rates = f""",
-std_run AS (SELECT offense AS team, avg(run_play::INTEGER) AS std_downs_run_rate
-            FROM labelled WHERE situation = 'standard' AND {season_filter} GROUP BY offense),
-pass_run AS (SELECT offense AS team, avg(run_play::INTEGER) AS pass_downs_run_rate
-             FROM labelled WHERE situation = 'passing' AND {season_filter} GROUP BY offense)"""
+std_run AS (SELECT {key}offense AS team, avg(run_play::INTEGER) AS std_downs_run_rate
+            FROM labelled WHERE situation = 'standard' GROUP BY {key}offense),
+pass_run AS (SELECT {key}offense AS team, avg(run_play::INTEGER) AS pass_downs_run_rate
+             FROM labelled WHERE situation = 'passing' GROUP BY {key}offense)"""
+    on_season = " AND {t}.season = offense_success_r.season" if by_season else ""
     cols = []
     joins = []
     for (name, *_), rank in zip(_METRICS, _RANK_NAMES):
         cols.append(f"{name}_r.{name}, {name}_r.r AS {rank}")
         if name != "offense_success":
-            joins.append(f"LEFT JOIN {name}_r ON {name}_r.team = offense_success_r.team")
+            joins.append(f"LEFT JOIN {name}_r ON {name}_r.team = offense_success_r.team"
+                         + on_season.format(t=f"{name}_r"))
     cols.insert(6, "std_run.std_downs_run_rate, pass_run.pass_downs_run_rate")
-    joins.append("LEFT JOIN std_run ON std_run.team = offense_success_r.team")
-    joins.append("LEFT JOIN pass_run ON pass_run.team = offense_success_r.team")
-    return (f"WITH {LABELLED_PLAYS_CTE},{ctes}{run_rates}\n"
-            f"SELECT offense_success_r.team, {', '.join(cols)}\n"
+    for t in ("std_run", "pass_run"):
+        joins.append(f"LEFT JOIN {t} ON {t}.team = offense_success_r.team" + on_season.format(t=t))
+    lead = "offense_success_r.season, " if by_season else ""
+    return (f"WITH {source_ctes}{labelled_cte(source)},{ctes}{run_rates}\n"
+            f"SELECT {lead}offense_success_r.team, {', '.join(cols)}\n"
             f"FROM offense_success_r\n" + "\n".join(joins) + "\n")
 
 
-TEAM_PROFILES_SQL = _team_profiles_sql()
+TEAM_PROFILES_SQL = team_profiles_sql()
+TEAM_PROFILES_BY_SEASON_SQL = team_profiles_sql(by_season=True)
 
 OFFENSE_SUCCESS_RANK_SQL = f"""
 WITH {LABELLED_PLAYS_CTE},
