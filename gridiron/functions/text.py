@@ -42,5 +42,5 @@ def parse_whole(c: str | Column) -> Column:
 
 def normalize_name(c: str | Column) -> Column:
     """Trim, fold case and collapse runs of white space (no-break spaces included)."""
-    spaced = F.regexp_replace(_col(c), r"[\s ]+", " ")
+    spaced = F.regexp_replace(_col(c), r"[\s\u00a0]+", " ")
     return F.lower(F.trim(spaced))
