@@ -8,6 +8,7 @@ tied on (key, landed_at) are identical, so any one of them may be kept.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,11 +53,8 @@ def store_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -79,6 +77,31 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
        .parquet(path))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stage(spark: SparkSession, df: DataFrame, store: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new staging folder beside ``store`` and read it back.
+
+    This cuts the lineage to the stored files (so a later overwrite of the
+    store never reads what it replaces) and keeps the rows safe in the shared
+    folder if an executor is lost.  The caller removes the folder with
+    :func:`drop_stage` once the store is written.
+    """
+    folder = f"{store.rstrip('/')}__staging/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def drop_stage(spark: SparkSession, folder: str) -> None:
+    """Remove a staging folder made by :func:`stage` in this run."""
+    jpath, fs = _fs(spark, folder)
+    fs.delete(jpath, True)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence[str],
            partition_by: Sequence[str], schema: StructType, order: str = "landed_at") -> DataFrame:
     """Merge ``batch`` into the stored table at ``path``; the latest landing per
@@ -86,16 +109,18 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence
 
     A record's partition values must not change between its landings (plays
     and games keep their season, season type and week).  The merged rows are
-    checkpointed to the shared folder before the overwrite, so the write
-    never reads the files it replaces, and rerunning the same batch - or
-    rerunning after a failure at any point - yields the same table.
+    staged as a written table in the shared folder before the overwrite, so
+    the write never reads the files it replaces, and rerunning the same
+    batch - or rerunning after a failure at any point - yields the same table.
+    Without ``partition_by`` the store is small by construction (one row per
+    key of a bounded key set) and is rewritten whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
     require_columns(batch, [*keys, *partition_by, order], "landed batch")
     names = schema.fieldNames()
     incoming = latest_landing(batch.select(*names), keys, order)
     stored = read_store(spark, path, schema)
-    if stored is not None:
+    if stored is not None and partition_by:
         parts = batch.select(*partition_by).distinct()
         # The partition list is metadata-sized (bounded by the number of
         # partitions, not rows); listing it lets the scan prune statically.
@@ -108,6 +133,10 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence
             stored = stored.join(parts, list(partition_by), "left_semi")
     if stored is not None:
         incoming = latest_landing(stored.unionByName(incoming), keys, order)
-    merged = incoming.checkpoint(eager=True)
-    write_partitions(merged, path, partition_by)
+    merged, folder = stage(spark, incoming, path)
+    if partition_by:
+        write_partitions(merged, path, partition_by)
+    else:
+        merged.write.mode("overwrite").parquet(path)
+    drop_stage(spark, folder)
     return spark.read.schema(schema).parquet(path).select(*names)

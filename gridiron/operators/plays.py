@@ -155,3 +155,29 @@ def label_plays(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                 .transform(label_text)
                 .withColumn("situation", situation()))
     return labelled.select(*LABEL_COLUMNS, *[c for c in keep if c not in LABEL_COLUMNS])
+
+
+def is_complete(df: DataFrame) -> Column:
+    """True when no column of the row is null and no real column is NaN
+    (the row-wise form of :func:`complete_rows`)."""
+    cond = F.lit(True)
+    for f in df.schema.fields:
+        cond = cond & F.col(f.name).isNotNull()
+        if f.dataType.typeName() in ("double", "float"):
+            cond = cond & ~F.isnan(F.col(f.name))
+    return cond
+
+
+def label_flags(plays: DataFrame) -> DataFrame:
+    """Every row kept, with ``counted`` (it is a labelled play) and its ``success``.
+
+    Used where rows cannot be dropped, e.g. when a later landing must be able
+    to replace a counted play with an uncounted one.
+    """
+    counted = (F.col("play_type").isin(*SCRIMMAGE_PLAY_TYPES) & is_complete(plays)
+               & is_competitive())
+    labelled = plays.transform(repair_distance).transform(gain_ratio).transform(label_success)
+    return labelled.withColumns({
+        "counted": F.coalesce(counted, F.lit(False)),
+        "success": F.when(counted, F.col("success")).otherwise(F.lit(0)),
+    })
