@@ -70,8 +70,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 
     Files are staged and moved into place when the job commits, so a failed
     write leaves earlier partitions intact and never a partial partition.
+    A rebalance on the partition columns lets adaptive execution gather each
+    partition's rows into few right-sized files (splitting a hot partition
+    across tasks) instead of one small file per task and partition.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -108,12 +111,12 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence
     key wins.  Only partitions that receive rows are read and rewritten.
 
     A record's partition values must not change between its landings (plays
-    and games keep their season, season type and week).  The merged rows are
-    staged as a written table in the shared folder before the overwrite, so
-    the write never reads the files it replaces, and rerunning the same
-    batch - or rerunning after a failure at any point - yields the same table.
-    Without ``partition_by`` the store is small by construction (one row per
-    key of a bounded key set) and is rewritten whole.
+    and games keep their season, season type and week).  Rerunning the same
+    batch, or rerunning after a failed write, yields the same table: a
+    failed job leaves the stored partitions as they were.  Without
+    ``partition_by`` the store is small by construction (one row per key of
+    a bounded key set); it is staged as a written table in the shared folder
+    and rewritten whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
     require_columns(batch, [*keys, *partition_by, order], "landed batch")
@@ -133,10 +136,12 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence
             stored = stored.join(parts, list(partition_by), "left_semi")
     if stored is not None:
         incoming = latest_landing(stored.unionByName(incoming), keys, order)
-    merged, folder = stage(spark, incoming, path)
     if partition_by:
-        write_partitions(merged, path, partition_by)
+        # Dynamic overwrite stages the new files and swaps partitions in at
+        # job commit, after every task has finished reading the old ones.
+        write_partitions(incoming, path, partition_by)
     else:
+        merged, folder = stage(spark, incoming, path)
         merged.write.mode("overwrite").parquet(path)
-    drop_stage(spark, folder)
+        drop_stage(spark, folder)
     return spark.read.schema(schema).parquet(path).select(*names)
