@@ -122,7 +122,10 @@ def weekly_cumulative_success(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("success").alias("s"))
     weeks = weekly.select("season", "week").distinct()
     first = weekly.groupBy("season", "team").agg(F.min("week").alias("first_week"))
-    grid = (first.join(weeks, "season")
+    # (season, week) pairs are bounded by the calendar (about 16 weeks a
+    # season), so the week list is broadcast rather than shuffled on the
+    # handful of season keys.
+    grid = (first.join(F.broadcast(weeks), "season")
             .where(F.col("week") >= F.col("first_week"))
             .select("season", "week", "team"))
     filled = grid.join(weekly, ["season", "week", "team"], "left").fillna(0, ["n", "s"])

@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.sources.tables import read_table
@@ -85,10 +85,9 @@ def approx_heavy_offenses(spark: SparkSession, root: str, share: float = 0.01) -
     plays = read_table(spark, root, "plays", ["offense"]).select("offense")
     summaries = plays.mapInPandas(lambda it: misra_gries(it, "offense", k),
                                   "offense string, count bigint, is_total boolean")
-    est = summaries.groupBy("is_total", "offense").agg(F.sum("count").alias("est_plays"))
-    # The merged summary holds at most k keys per partition plus one total row
-    # per partition, so one window over it stays small.
-    total = F.sum(F.when(F.col("is_total"), F.col("est_plays"))).over(Window.partitionBy())
-    return est.withColumn("total", total).where(
-        ~F.col("is_total") & (F.col("est_plays") >= (share - eps) * F.col("total"))).select(
+    est = summaries.where(~F.col("is_total")).groupBy("offense").agg(
+        F.sum("count").alias("est_plays"))
+    # The row total is one number, counted from Parquet footers without a scan.
+    total = plays.count()
+    return est.where(F.col("est_plays") >= F.lit((share - eps) * total)).select(
         F.col("offense").alias("team"), F.col("est_plays").cast("bigint"))
