@@ -1,9 +1,9 @@
 """Win probability: added probability per play, swing plays, volatility and
 calibration against results.
 
-Per-game series are windows partitioned by (game, variant): a game holds a
-few hundred plays, so every window partition is small however many games
-there are.
+The next play of a series is found with :func:`next_in_order`, which splits
+every (game, variant) series into blocks of consecutive play numbers, so
+even a game holding a large share of all rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.operators.games import current_played_games
+from gridiron.operators.series import next_in_order
 from gridiron.sources.tables import read_table
 
 GAME_SERIES = ("game_id", "adjust_for_spread")
@@ -24,9 +25,10 @@ def _wp(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "win_probability", ["game_id", "play_number", "home_win_prob"])
 
 
-def with_next_prob(wp: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*GAME_SERIES).orderBy("play_number")
-    return wp.withColumn("next_prob", F.lead("home_win_prob").over(w))
+def with_next_prob(wp: DataFrame, series=GAME_SERIES) -> DataFrame:
+    """Adds next_prob: home_win_prob of the next greater play_number in the series."""
+    out = next_in_order(wp, list(series), "play_number", ["home_win_prob"])
+    return out.withColumnRenamed("next_home_win_prob", "next_prob")
 
 
 def win_probability_added(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +55,8 @@ def top_swing_plays(spark: SparkSession, root: str, k: int = 3,
 def win_probability_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Total movement, extremes and 50% crossings of win probability per game."""
     wp = _wp(spark, root).where(F.col("home_win_prob").isNotNull())
-    w = Window.partitionBy(*GAME_SERIES).orderBy("play_number")
-    prev = F.lag("home_win_prob").over(w)
-    steps = wp.select(*GAME_SERIES, "home_win_prob", prev.alias("prev"))
-    p, q = F.col("home_win_prob"), F.col("prev")
+    steps = with_next_prob(wp.select(*GAME_SERIES, "play_number", "home_win_prob"))
+    p, q = F.col("home_win_prob"), F.col("next_prob")
     crossed = ((p > 0.5) & (q < 0.5)) | ((p < 0.5) & (q > 0.5))
     return steps.groupBy(*GAME_SERIES).agg(
         F.count(F.lit(1)).alias("plays"),

@@ -31,3 +31,15 @@ def test_stat_text_parsing(spark):
     got = [tuple(r) for r in players.parse_stat_text(df).select("value", "made", "attempted").collect()]
     assert got == [(14.0, 14, 22), (7.5, None, None), (None, None, None), (None, None, None),
                    (None, None, None), (3.0, None, None), (None, None, None)]
+
+
+def test_next_in_order_matches_lead_across_blocks(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from gridiron.operators.series import next_in_order
+    rows = [(g, n, float(n) if n % 7 else None) for g in (1, 2) for n in range(0, 60, 1 + g)]
+    rows += [(3, 5, 1.0)]
+    df = spark.createDataFrame(rows, "g long, n long, v double")
+    got = next_in_order(df, ["g"], "n", ["v"], block=4).select("g", "n", "next_v")
+    want = df.select("g", "n", F.lead("v").over(Window.partitionBy("g").orderBy("n")).alias("next_v"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
