@@ -160,3 +160,52 @@ def player_box_score(docs: DataFrame) -> DataFrame:
         p["average"].alias("average"), p["cumulative"].alias("cumulative"),
         *[u[f].alias(f) for f in usage_fields],
     )
+
+
+def tag_rows(df: DataFrame, **tags) -> DataFrame:
+    """Stamp constant values on every row, replacing columns of the same name
+    (e.g. the down and distance a batch of expected points was requested for)."""
+    return df.withColumns({name: F.lit(value) for name, value in tags.items()})
+
+
+def suffix_columns(df: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Append ``suffix`` to every column name except those in ``keep``."""
+    return df.withColumnsRenamed({c: f"{c}{suffix}" for c in df.columns if c not in keep})
+
+
+def extract_totals(df: DataFrame, columns: Sequence[str], period: str = "total") -> DataFrame:
+    """Replace split structs (total, quarter1..quarter4) by one of their fields."""
+    return df.withColumns({c: F.col(c).getField(period) for c in columns})
+
+
+def first_wins_columns(df: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
+    """Drop the named columns, then keep only the first column of each
+    repeated name.  Columns are picked by position, so names that would be
+    ambiguous in Spark (repeats, or repeats differing only in case) resolve."""
+    seen: set[str] = set()
+    keep: list[int] = []
+    for i, name in enumerate(df.columns):
+        folded = name.lower()
+        if name in drop or folded in seen:
+            continue
+        seen.add(folded)
+        keep.append(i)
+    tmp = [f"_c{i}" for i in range(len(df.columns))]
+    renamed = df.toDF(*tmp)
+    return renamed.select(*[F.col(tmp[i]).alias(df.columns[i]) for i in keep])
+
+
+def align_players(left: DataFrame, right: DataFrame,
+                  keys: Sequence[str] = ("game_id", "player")) -> DataFrame:
+    """Full outer equi-join of two per-player record sets.
+
+    Shared non-key columns come from ``left`` (first wins per column), so a
+    player found only in ``right`` has nulls there; key columns are always
+    set.  For records that live in the same document, prefer
+    :func:`player_box_score`, which matches inside each row without a shuffle.
+    """
+    keys = list(keys)
+    right_only = [c for c in right.columns if c not in left.columns]
+    j = left.alias("l").join(right.alias("r"), keys, "full")
+    return j.select(*keys, *[F.col(f"l.{c}") for c in left.columns if c not in keys],
+                    *[F.col(f"r.{c}") for c in right_only])

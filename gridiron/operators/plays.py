@@ -181,3 +181,24 @@ def label_flags(plays: DataFrame) -> DataFrame:
         "counted": F.coalesce(counted, F.lit(False)),
         "success": F.when(counted, F.col("success")).otherwise(F.lit(0)),
     })
+
+
+def play_split(plays: DataFrame, split: str) -> DataFrame:
+    """Pass or rush subset by the play text ('pass' / 'run', case-sensitive);
+    'all' keeps every row.  A play can be in both subsets or in neither."""
+    markers = {"pass": PASS_MARKER, "rush": RUN_MARKER}
+    if split == "all":
+        return plays
+    if split not in markers:
+        raise ValueError(f"split must be 'all', 'pass' or 'rush', not {split!r}")
+    return plays.where(F.col("play_text").contains(markers[split]))
+
+
+def successful_plays(plays: DataFrame) -> DataFrame:
+    """Keep plays labelled as successes."""
+    return plays.where(F.col("success") == 1)
+
+
+def label_run_attempt(plays: DataFrame) -> DataFrame:
+    """``run_attempt`` = 1 when the play text contains 'run', else 0."""
+    return plays.withColumn("run_attempt", F.col("play_text").contains(RUN_MARKER).cast("int"))

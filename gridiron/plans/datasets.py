@@ -149,7 +149,8 @@ def season_player_play_stats(spark: SparkSession, root: str, year: int = 2019,
     return stats.join(games, "game_id", "left_semi")
 
 
-def _box_scores(spark: SparkSession, root: str, game_ids: Sequence[int] | None) -> DataFrame:
+def box_scores(spark: SparkSession, root: str, game_ids: Sequence[int] | None = None) -> DataFrame:
+    """One nested box-score document per game, for all games or the given ones."""
     docs = read_table(spark, root, "box_scores", ["game_id", "teams", "players"])
     return docs if game_ids is None else docs.where(F.col("game_id").isin(*game_ids))
 
@@ -157,21 +158,21 @@ def _box_scores(spark: SparkSession, root: str, game_ids: Sequence[int] | None)
 def team_box_score(spark: SparkSession, root: str, game_ids: Sequence[int] | None = None,
                    period: str = "total") -> DataFrame:
     """Advanced team box score: six sections side by side, one row per team."""
-    return nested.team_box_score(_box_scores(spark, root, game_ids), period)
+    return nested.team_box_score(box_scores(spark, root, game_ids), period)
 
 
 def player_box_score(spark: SparkSession, root: str,
                      game_ids: Sequence[int] | None = None) -> DataFrame:
     """Advanced player box score: PPA and usage records merged per player."""
-    return nested.player_box_score(_box_scores(spark, root, game_ids))
+    return nested.player_box_score(box_scores(spark, root, game_ids))
 
 
 def box_section_rows(spark: SparkSession, root: str, section: str = "havoc") -> DataFrame:
     """One team section of the advanced box score, one row per game and record."""
-    return explode_section(_box_scores(spark, root, None), f"teams.{section}")
+    return explode_section(box_scores(spark, root, None), f"teams.{section}")
 
 
 def player_box_usage_rows(spark: SparkSession, root: str) -> DataFrame:
     """Player usage records of the advanced box score, one row per game and record."""
-    return explode_section(_box_scores(spark, root, None), "players.usage",
+    return explode_section(box_scores(spark, root, None), "players.usage",
                            position="position_in_array")
