@@ -127,3 +127,40 @@ def expected_points_added(spark: SparkSession, root: str) -> DataFrame:
         F.sum("epa").alias("total_epa"),
         F.avg("epa").alias("epa_per_play"),
         F.avg((F.col("epa") > 0).cast("int")).alias("positive_share"))
+
+
+# Drive results, checked in this order against the play types seen in the drive.
+DRIVE_RESULTS = (
+    ("touchdown", ("Passing Touchdown", "Rushing Touchdown")),
+    ("field goal", ("Field Goal Good",)),
+    ("turnover", ("Pass Interception Return", "Interception Return Touchdown",
+                  "Fumble Recovery (Opponent)", "Fumble Return Touchdown")),
+    ("missed field goal", ("Field Goal Missed",)),
+    ("punt", ("Punt", "Blocked Punt")),
+    ("safety", ("Safety",)),
+)
+
+
+def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per drive of the current plays: offense (of its first play),
+    plays, yards gained, starting yards to the goal line and result.
+
+    One grouped aggregate by drive_id; the result is the first matching
+    class in :data:`DRIVE_RESULTS`, else 'other'.
+    """
+    p = current_plays(spark, root)
+    flags = [F.max(F.col("play_type").isin(*types).cast("int")).alias(f"_has_{i}")
+             for i, (_, types) in enumerate(DRIVE_RESULTS)]
+    d = p.groupBy("drive_id").agg(
+        F.min("game_id").alias("game_id"),
+        F.min("season").alias("season"),
+        F.min(F.struct("play_number", "offense", "yards_to_goal")).alias("_first"),
+        F.count(F.lit(1)).alias("plays"),
+        F.coalesce(F.sum("yards_gained"), F.lit(0)).alias("yards"),
+        *flags)
+    result = F.lit("other")
+    for i, (name, _) in reversed(list(enumerate(DRIVE_RESULTS))):
+        result = F.when(F.col(f"_has_{i}") == 1, F.lit(name)).otherwise(result)
+    return d.select("drive_id", "game_id", "season", F.col("_first.offense").alias("offense"),
+                    "plays", "yards", F.col("_first.yards_to_goal").alias("start_yards_to_goal"),
+                    result.alias("result"))

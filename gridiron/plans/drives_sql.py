@@ -43,3 +43,32 @@ FROM p LEFT JOIN predicted_points e
   ON e.down = p.down AND e.distance = p.distance AND e.yard_line = p.yards_to_goal
  AND e.distance BETWEEN 1 AND 99
 """
+
+DRIVE_SUMMARIES_SQL = f"""
+WITH p AS ({CURRENT_PLAYS_SQL}),
+firsts AS (
+  SELECT drive_id, offense, yards_to_goal FROM (
+    SELECT drive_id, offense, yards_to_goal,
+           row_number() OVER (PARTITION BY drive_id ORDER BY play_number, offense, yards_to_goal) AS rk
+    FROM p)
+  WHERE rk = 1
+),
+d AS (
+  SELECT drive_id, min(game_id) AS game_id, min(season) AS season, count(*) AS plays,
+         coalesce(sum(yards_gained), 0) AS yards,
+         bool_or(play_type IN ('Passing Touchdown', 'Rushing Touchdown')) AS td,
+         bool_or(play_type = 'Field Goal Good') AS fg,
+         bool_or(play_type IN ('Pass Interception Return', 'Interception Return Touchdown',
+                               'Fumble Recovery (Opponent)', 'Fumble Return Touchdown')) AS turnover,
+         bool_or(play_type = 'Field Goal Missed') AS missed,
+         bool_or(play_type IN ('Punt', 'Blocked Punt')) AS punt,
+         bool_or(play_type = 'Safety') AS safety
+  FROM p GROUP BY drive_id
+)
+SELECT d.drive_id, d.game_id, d.season, f.offense, d.plays, d.yards::BIGINT AS yards,
+       f.yards_to_goal AS start_yards_to_goal,
+       CASE WHEN td THEN 'touchdown' WHEN fg THEN 'field goal' WHEN turnover THEN 'turnover'
+            WHEN missed THEN 'missed field goal' WHEN punt THEN 'punt' WHEN safety THEN 'safety'
+            ELSE 'other' END AS result
+FROM d JOIN firsts f USING (drive_id)
+"""

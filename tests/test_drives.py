@@ -9,6 +9,7 @@ CASES = [
     (drives.third_down_conversions, S.THIRD_DOWN_CONVERSIONS_SQL),
     (drives.red_zone_scoring, S.RED_ZONE_SCORING_SQL),
     (drives.expected_points_before_play, S.EXPECTED_POINTS_BEFORE_PLAY_SQL),
+    (drives.drive_summaries, S.DRIVE_SUMMARIES_SQL),
 ]
 
 
