@@ -29,8 +29,24 @@ DEFAULT_WATERMARK = "2 hours"
 DEFAULT_WINDOW = "15 minutes"
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the
+    checkpoint) unless the session chose a provider: per-play state grows
+    with the number of plays and must not live on executor heaps.  A query
+    restarted from an existing checkpoint keeps the provider it started with."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, DISK_STATE_PROVIDER)
+
+
 def _start(df: DataFrame, checkpoint: str, batch_fn, available_now: bool,
-           output_mode: str = "append") -> StreamingQuery:
+           output_mode: str = "append", stateful: bool = False) -> StreamingQuery:
+    if stateful:
+        use_disk_state(df.sparkSession)
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(batch_fn))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -83,7 +99,7 @@ def live_win_probability_stream(wp: DataFrame, store: str, checkpoint: str,
         upsert(batch.sparkSession, rows, store, list(LIVE_WP_KEY), [], schema_of(LIVE_WP_DDL),
                order="batch_id")
 
-    return _start(agg, checkpoint, merge, available_now, output_mode="update")
+    return _start(agg, checkpoint, merge, available_now, output_mode="update", stateful=True)
 
 
 def read_live_win_probability(spark: SparkSession, store: str) -> DataFrame:
@@ -141,7 +157,7 @@ def offense_success_stream(plays: DataFrame, store: str, checkpoint: str,
         upsert(batch.sparkSession, rows, store, "team", [], schema_of(OFFENSE_SUCCESS_DDL),
                order="batch_id")
 
-    return _start(totals, checkpoint, merge, available_now, output_mode="update")
+    return _start(totals, checkpoint, merge, available_now, output_mode="update", stateful=True)
 
 
 def read_offense_success(spark: SparkSession, store: str) -> DataFrame:
