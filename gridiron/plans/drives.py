@@ -164,3 +164,27 @@ def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
     return d.select("drive_id", "game_id", "season", F.col("_first.offense").alias("offense"),
                     "plays", "yards", F.col("_first.yards_to_goal").alias("start_yards_to_goal"),
                     result.alias("result"))
+
+
+# Points credited to a drive by its result.
+DRIVE_POINTS = {"touchdown": 7, "field goal": 3}
+# Width of a starting field-position band (yards to the goal line).
+START_BAND_YARDS = 20
+
+
+def drive_efficiency_by_start(spark: SparkSession, root: str) -> DataFrame:
+    """Points per drive by starting field-position band, offense and season.
+
+    Bands are 20 yards of starting distance to the goal line (1-20, 21-40,
+    ...); a drive scores 7 for a touchdown and 3 for a field goal.
+    """
+    d = drive_summaries(spark, root).where(F.col("start_yards_to_goal").isNotNull())
+    points = F.lit(0)
+    for result, pts in DRIVE_POINTS.items():
+        points = F.when(F.col("result") == result, F.lit(pts)).otherwise(points)
+    lo = (F.floor((F.col("start_yards_to_goal") - 1) / START_BAND_YARDS) * START_BAND_YARDS + 1)
+    return d.groupBy("season", F.col("offense").alias("team"), lo.cast("bigint").alias("start_band")).agg(
+        F.count(F.lit(1)).alias("drives"),
+        F.avg(points).alias("points_per_drive"),
+        F.avg((F.col("result") == "touchdown").cast("int")).alias("touchdown_rate"),
+        F.avg(F.col("result").isin(*DRIVE_POINTS).cast("int")).alias("score_rate"))

@@ -72,3 +72,14 @@ SELECT d.drive_id, d.game_id, d.season, f.offense, d.plays, d.yards::BIGINT AS y
             ELSE 'other' END AS result
 FROM d JOIN firsts f USING (drive_id)
 """
+
+DRIVE_EFFICIENCY_BY_START_SQL = f"""
+WITH d AS ({DRIVE_SUMMARIES_SQL})
+SELECT season, offense AS team, (floor((start_yards_to_goal - 1) / 20) * 20 + 1)::BIGINT AS start_band,
+       count(*) AS drives,
+       avg(CASE result WHEN 'touchdown' THEN 7 WHEN 'field goal' THEN 3 ELSE 0 END) AS points_per_drive,
+       avg(CASE WHEN result = 'touchdown' THEN 1 ELSE 0 END) AS touchdown_rate,
+       avg(CASE WHEN result IN ('touchdown', 'field goal') THEN 1 ELSE 0 END) AS score_rate
+FROM d WHERE start_yards_to_goal IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -10,6 +10,7 @@ CASES = [
     (drives.red_zone_scoring, S.RED_ZONE_SCORING_SQL),
     (drives.expected_points_before_play, S.EXPECTED_POINTS_BEFORE_PLAY_SQL),
     (drives.drive_summaries, S.DRIVE_SUMMARIES_SQL),
+    (drives.drive_efficiency_by_start, S.DRIVE_EFFICIENCY_BY_START_SQL),
 ]
 
 
