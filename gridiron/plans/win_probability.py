@@ -18,7 +18,8 @@ from gridiron.sources.tables import read_table
 GAME_SERIES = ("game_id", "adjust_for_spread")
 
 # Width of a calibration band of win probability.
-CALIBRATION_BAND = 0.1
+# Calibration bands of win probability: tenths, with 1.0 in the top band.
+CALIBRATION_BANDS = 10
 
 
 def _wp(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,8 @@ def win_probability_calibration(spark: SparkSession, root: str) -> DataFrame:
     decided = games.where(F.col("home_points") != F.col("away_points")).select(
         "game_id", (F.col("home_points") > F.col("away_points")).cast("int").alias("home_won"))
     wp = _wp(spark, root).where(F.col("home_win_prob").isNotNull())
-    band = F.least(F.floor(F.col("home_win_prob") * 10) / 10, F.lit(0.9))
+    n = CALIBRATION_BANDS
+    band = F.least(F.floor(F.col("home_win_prob") * n) / n, F.lit((n - 1) / n))
     rows = wp.join(decided, "game_id").select("adjust_for_spread", band.alias("band"),
                                                "home_win_prob", "home_won")
     return rows.groupBy("adjust_for_spread", "band").agg(

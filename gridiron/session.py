@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -43,14 +42,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
     The checkpoint directory (``spark.checkpoint.dir``) is the folder every
     executor can reach; jobs keep stored tables and stream checkpoints there.
-    Only when the session names none (a local run or a test) is a fresh local
-    folder created and registered as the checkpoint directory.
+    Only a local-mode session (a laptop run or a test) without one gets a
+    fresh local folder; on a cluster the setting is required, since a
+    machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             base = tempfile.mkdtemp(prefix="gridiron-")
             log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
         sc.setCheckpointDir(base)
@@ -64,12 +66,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared directory (not yet created)."""
     return shared_dir(spark, "gridiron", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
