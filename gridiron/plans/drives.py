@@ -6,11 +6,12 @@ All jobs first keep the latest landing of each play.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators.joins import broadcast_if_small
 from gridiron.operators.landing import latest_landing
+from gridiron.operators.series import next_in_order
 from gridiron.sources.tables import read_table
 
 # Play types that count as third-down attempts.
@@ -28,6 +29,9 @@ MAX_EXPECTED_POINTS_ROWS = 50_000
 # expected points added: touchdown (with the try), field goal, safety against.
 SCORE_POINTS = {"Passing Touchdown": 7.0, "Rushing Touchdown": 7.0, "Field Goal Good": 3.0,
                 "Safety": -2.0}
+# Drive numbers per block when looking up a game's next play (a block holds
+# the plays of this many consecutive drives).
+DRIVES_PER_BLOCK = 8
 
 
 def current_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -95,15 +99,15 @@ def play_expected_points_added(spark: SparkSession, root: str) -> DataFrame:
     EP after a play is the next play's EP when the same offense keeps the
     ball, its negative when possession changes, the points of a scoring
     play, and 0 at the end of a half or game.  Plays are ordered within the
-    game by drive and play number (a window per game: a few hundred rows).
+    game by drive and play number; the next play is looked up in blocks of
+    drives, so no task holds a whole game.
     """
     p = current_plays(spark, root).select(
         "play_id", "game_id", "season", "offense", "period", "drive_number", "play_number",
         "down", "distance", "yards_to_goal", "play_type")
     p = with_expected_points(p, expected_points_table(spark, root))
-    w = Window.partitionBy("game_id").orderBy("drive_number", "play_number", "play_id")
-    nxt = {c: F.lead(c).over(w) for c in ("offense", "expected_points", "period")}
-    p = p.select("*", *[v.alias(f"next_{c}") for c, v in nxt.items()])
+    p = next_in_order(p, ["game_id"], ["drive_number", "play_number", "play_id"],
+                      ["offense", "expected_points", "period"], block=DRIVES_PER_BLOCK)
     half = F.when(F.col("period") <= 2, 1).otherwise(2)
     next_half = F.when(F.col("next_period") <= 2, 1).otherwise(2)
     score = F.lit(None).cast("double")

@@ -6,7 +6,8 @@ task.  It is solved as a fixed point, in parallel across games:
 
 1. guess every game's rating change (0 to start);
 2. each team's rating before a game is 1500 plus the running sum of its
-   changes in earlier games (a window per team, in time order);
+   changes in earlier games, in time order (summed per team and year, plus
+   the totals of the team's earlier years, so no task holds a whole team);
 3. recompute every game's change from those pre-game ratings;
 4. repeat until no change moves by more than a tolerance.
 
@@ -20,11 +21,12 @@ so lineage never grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators.games import current_played_games
 from gridiron.operators.landing import drop_stage, stage
+from gridiron.operators.series import running_total
 from gridiron.session import fresh_dir
 from gridiron.sources.tables import read_table
 
@@ -53,17 +55,15 @@ def elo_replay(spark: SparkSession, root: str, k: float = K_FACTOR,
     work = fresh_dir(spark, "elo")
     games, games_dir = stage(spark, g, f"{work}/games")
     sides, sides_dir = stage(spark, _team_rows(games), f"{work}/sides")
-    order = Window.partitionBy("team").orderBy("start_date", "game_id").rowsBetween(
-        Window.unboundedPreceding, -1)
     change = games.select("game_id", F.lit(0.0).alias("change"))
     staged = []
     for _ in range(MAX_ROUNDS):
         signed = sides.join(change, "game_id").select(
             "game_id", "team", "is_home", "start_date",
             F.when(F.col("is_home"), F.col("change")).otherwise(-F.col("change")).alias("delta"))
-        pre = signed.select("game_id", "is_home",
-                            (F.lit(START_RATING) + F.coalesce(F.sum("delta").over(order), F.lit(0.0)))
-                            .alias("rating"))
+        before = running_total(signed, ["team"], ["start_date", "game_id"], "delta", "before",
+                               F.year("start_date"), include_current=False)
+        pre = before.select("game_id", "is_home", (F.lit(START_RATING) + F.col("before")).alias("rating"))
         per_game = pre.groupBy("game_id").agg(
             F.max(F.when(F.col("is_home"), F.col("rating"))).alias("r_home"),
             F.max(F.when(~F.col("is_home"), F.col("rating"))).alias("r_away"))
@@ -80,10 +80,10 @@ def elo_replay(spark: SparkSession, root: str, k: float = K_FACTOR,
     final = sides.join(change, "game_id").select(
         "season", "team", "is_home", "start_date", "game_id",
         F.when(F.col("is_home"), F.col("change")).otherwise(-F.col("change")).alias("delta"))
-    upto = Window.partitionBy("team").orderBy("start_date", "game_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    after = final.select("season", "team", "start_date", "game_id",
-                         (F.lit(START_RATING) + F.sum("delta").over(upto)).alias("rating"))
+    upto = running_total(final, ["team"], ["start_date", "game_id"], "delta", "upto",
+                         F.year("start_date"))
+    after = upto.select("season", "team", "start_date", "game_id",
+                        (F.lit(START_RATING) + F.col("upto")).alias("rating"))
     out = after.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("games"),
         F.max(F.struct("start_date", "game_id", "rating")).getField("rating").alias("elo_end"))
