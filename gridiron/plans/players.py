@@ -121,3 +121,44 @@ def usage_garbage_time_delta(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(~plain, F.col("usage.overall"))).alias("overall_competitive"))
     return both.where(F.col("overall_all").isNotNull() & F.col("overall_competitive").isNotNull()) \
         .withColumn("delta", F.col("overall_competitive") - F.col("overall_all"))
+
+
+# Box-score lines that count as touching the ball: rushing carries and receptions.
+TOUCH_LINES = {"carries": ("rushing", "CAR"), "receptions": ("receiving", "REC")}
+
+
+def player_usage_vs_box(spark: SparkSession, root: str) -> DataFrame:
+    """Usage share against box-score touches per player, team and season.
+
+    Touches are rushing carries plus receptions summed over the player's
+    box-score lines for the team; the touch share is the player's part of all
+    touches credited to the team's athletes that season.  Usage is the
+    full-game variant (garbage time included).  Team totals are a grouped
+    aggregate joined back on (season, team), so no task holds a whole team's
+    lines, and every side is partially aggregated before it is shuffled.
+    """
+    n = parse_whole("stat")
+    wanted = F.lit(False)
+    sums = []
+    for name, (category, stat_type) in TOUCH_LINES.items():
+        hit = (F.col("category") == category) & (F.col("stat_type") == stat_type)
+        wanted = wanted | hit
+        sums.append(F.coalesce(F.sum(F.when(hit, n)), F.lit(0)).cast("bigint").alias(name))
+    per_player = (_box_lines(spark, root).where(wanted)
+                  .groupBy("season", "team", F.col("athlete_id").alias("player_id"))
+                  .agg(*sums, F.countDistinct("game_id").alias("games"))
+                  .withColumn("touches", F.col("carries") + F.col("receptions")))
+    team = per_player.groupBy("season", "team").agg(F.sum("touches").alias("team_touches"))
+    usage = (_usage(spark, root).where(~F.col("exclude_garbage_time"))
+             .groupBy("season", "player_id").agg(
+                 F.max("name").alias("name"), F.max("position").alias("position"),
+                 F.max("usage.overall").alias("overall_usage"),
+                 F.max("usage.rush").alias("rush_usage"),
+                 F.max("usage.pass").alias("pass_usage")))
+    return (per_player.join(team, ["season", "team"]).join(usage, ["season", "player_id"])
+            .select("season", "team", "player_id", "name", "position", "overall_usage",
+                    "rush_usage", "pass_usage", "carries", "receptions", "touches",
+                    "team_touches",
+                    F.try_divide(F.col("touches").cast("double"), F.col("team_touches"))
+                    .alias("touch_share"),
+                    "games"))

@@ -126,3 +126,29 @@ SELECT adjust_for_spread, band, count(*) AS plays, avg(home_win_prob) AS mean_pr
        avg(home_won) AS home_win_share
 FROM r GROUP BY adjust_for_spread, band
 """
+
+PLAYER_USAGE_VS_BOX_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM player_game_stats),
+v AS (SELECT *, {_WHOLE.format(x="stat")} AS n FROM l
+      WHERE athlete_id IS NOT NULL
+        AND ((category = 'rushing' AND stat_type = 'CAR') OR (category = 'receiving' AND stat_type = 'REC'))),
+p AS (
+  SELECT season, team, athlete_id AS player_id,
+         coalesce(sum(n) FILTER (WHERE category = 'rushing'), 0)::BIGINT AS carries,
+         coalesce(sum(n) FILTER (WHERE category = 'receiving'), 0)::BIGINT AS receptions,
+         count(DISTINCT game_id) AS games
+  FROM v GROUP BY season, team, athlete_id
+),
+t AS (SELECT season, team, sum(carries + receptions) AS team_touches FROM p GROUP BY season, team),
+u AS (
+  SELECT season, player_id, max(name) AS name, max(position) AS position,
+         max(usage.overall) AS overall_usage, max(usage.rush) AS rush_usage, max(usage.pass) AS pass_usage
+  FROM (SELECT DISTINCT * FROM player_usage) WHERE NOT exclude_garbage_time
+  GROUP BY season, player_id
+)
+SELECT p.season, p.team, p.player_id, u.name, u.position, u.overall_usage, u.rush_usage, u.pass_usage,
+       p.carries, p.receptions, p.carries + p.receptions AS touches, t.team_touches::BIGINT AS team_touches,
+       CASE WHEN t.team_touches <> 0 THEN (p.carries + p.receptions)::DOUBLE / t.team_touches END AS touch_share,
+       p.games
+FROM p JOIN t USING (season, team) JOIN u USING (season, player_id)
+"""
