@@ -145,12 +145,14 @@ DRIVE_RESULTS = (
 )
 
 
-def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """One row per drive of the current plays: offense (of its first play),
-    plays, yards gained, starting yards to the goal line and result.
+def drive_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per drive of the current plays: the :func:`drive_summaries`
+    columns plus ``closest_yards_to_goal`` (the fewest yards to the goal line
+    any of its plays started from).
 
     One grouped aggregate by drive_id; the result is the first matching
-    class in :data:`DRIVE_RESULTS`, else 'other'.
+    class in :data:`DRIVE_RESULTS`, else 'other'.  Columns a caller does not
+    select are pruned from the aggregate.
     """
     p = current_plays(spark, root)
     flags = [F.max(F.col("play_type").isin(*types).cast("int")).alias(f"_has_{i}")
@@ -161,13 +163,22 @@ def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct("play_number", "offense", "yards_to_goal")).alias("_first"),
         F.count(F.lit(1)).alias("plays"),
         F.coalesce(F.sum("yards_gained"), F.lit(0)).alias("yards"),
+        F.min("yards_to_goal").alias("closest_yards_to_goal"),
         *flags)
     result = F.lit("other")
     for i, (name, _) in reversed(list(enumerate(DRIVE_RESULTS))):
         result = F.when(F.col(f"_has_{i}") == 1, F.lit(name)).otherwise(result)
     return d.select("drive_id", "game_id", "season", F.col("_first.offense").alias("offense"),
                     "plays", "yards", F.col("_first.yards_to_goal").alias("start_yards_to_goal"),
-                    result.alias("result"))
+                    result.alias("result"), "closest_yards_to_goal")
+
+
+def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per drive of the current plays: offense (of its first play),
+    plays, yards gained, starting yards to the goal line and result
+    (touchdown, field goal, turnover, missed field goal, punt, safety, other).
+    """
+    return drive_rows(spark, root).drop("closest_yards_to_goal")
 
 
 # Points credited to a drive by its result.
