@@ -148,7 +148,7 @@ DRIVE_RESULTS = (
 def drive_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per drive of the current plays: the :func:`drive_summaries`
     columns plus ``closest_yards_to_goal`` (the fewest yards to the goal line
-    any of its plays started from).
+    any of its plays started from) and ``defense`` (of its first play).
 
     One grouped aggregate by drive_id; the result is the first matching
     class in :data:`DRIVE_RESULTS`, else 'other'.  Columns a caller does not
@@ -160,7 +160,7 @@ def drive_rows(spark: SparkSession, root: str) -> DataFrame:
     d = p.groupBy("drive_id").agg(
         F.min("game_id").alias("game_id"),
         F.min("season").alias("season"),
-        F.min(F.struct("play_number", "offense", "yards_to_goal")).alias("_first"),
+        F.min(F.struct("play_number", "offense", "yards_to_goal", "defense")).alias("_first"),
         F.count(F.lit(1)).alias("plays"),
         F.coalesce(F.sum("yards_gained"), F.lit(0)).alias("yards"),
         F.min("yards_to_goal").alias("closest_yards_to_goal"),
@@ -170,7 +170,8 @@ def drive_rows(spark: SparkSession, root: str) -> DataFrame:
         result = F.when(F.col(f"_has_{i}") == 1, F.lit(name)).otherwise(result)
     return d.select("drive_id", "game_id", "season", F.col("_first.offense").alias("offense"),
                     "plays", "yards", F.col("_first.yards_to_goal").alias("start_yards_to_goal"),
-                    result.alias("result"), "closest_yards_to_goal")
+                    result.alias("result"), "closest_yards_to_goal",
+                    F.col("_first.defense").alias("defense"))
 
 
 def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +179,7 @@ def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
     plays, yards gained, starting yards to the goal line and result
     (touchdown, field goal, turnover, missed field goal, punt, safety, other).
     """
-    return drive_rows(spark, root).drop("closest_yards_to_goal")
+    return drive_rows(spark, root).drop("closest_yards_to_goal", "defense")
 
 
 # Points credited to a drive by its result.

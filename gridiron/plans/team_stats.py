@@ -1,5 +1,5 @@
-"""Team season statistics: turnovers, explosive plays, scoring opportunities
-and strength of schedule.
+"""Team season statistics: turnovers, explosive plays, scoring opportunities,
+field position, defensive havoc and strength of schedule.
 
 Play-based jobs read the current version of each play (latest landing);
 strength of schedule reads the current played games and the margin ratings.
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.operators.games import team_sides
+from gridiron.operators.plays import SCRIMMAGE_PLAY_TYPES
 from gridiron.plans.drives import DRIVE_POINTS, current_plays, drive_rows
 from gridiron.plans.games import margin_ratings, played_games
 
@@ -27,6 +28,11 @@ PASS_TYPES = ("Pass Reception", "Pass Incompletion", "Passing Touchdown", "Pass"
 # Yards gained at or above which a run or a dropback is explosive.
 EXPLOSIVE_RUSH_YARDS = 10
 EXPLOSIVE_PASS_YARDS = 20
+# Fumbles the defense forced, whichever side recovered.
+FUMBLE_TYPES = ("Fumble Recovery (Opponent)", "Fumble Return Touchdown", "Fumble Recovery (Own)")
+# Snaps a defense faces when measuring havoc: the profile scrimmage types
+# plus untyped passes and interceptions without a return.
+HAVOC_PLAY_TYPES = (*SCRIMMAGE_PLAY_TYPES, "Pass", "Pass Interception")
 # A drive is a scoring opportunity once one of its plays starts at or inside
 # this many yards from the opponent's goal line.
 OPPORTUNITY_YARDS = 40
@@ -121,6 +127,43 @@ def scoring_opportunities(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("opportunities") > 0, F.col("opportunity_points") / F.col("opportunities")))
 
 
+def field_position_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team: its drives and their mean starting yards to the
+    goal line, the same for its opponents' drives against it, and the margin
+    (opponents' mean start minus its own; positive = a shorter field).
+
+    Drive rows carry both teams of their first play, so one aggregate over
+    the drives gives both sides.
+    """
+    d = drive_rows(spark, root).where(F.col("start_yards_to_goal").isNotNull()).select(
+        "season", "offense", "defense", "start_yards_to_goal")
+    t = _both_sides(d, "season", "start_yards_to_goal").groupBy("season", "team").agg(
+        F.count(F.when(F.col("side") == "offense", 1)).alias("drives"),
+        F.avg(F.when(F.col("side") == "offense", F.col("start_yards_to_goal"))).alias("start"),
+        F.count(F.when(F.col("side") == "defense", 1)).alias("opponent_drives"),
+        F.avg(F.when(F.col("side") == "defense", F.col("start_yards_to_goal"))).alias("opponent_start"))
+    return t.withColumn("margin", F.col("opponent_start") - F.col("start"))
+
+
+def defensive_havoc(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and defense, from the snaps it faced: sacks,
+    interceptions, forced fumbles, run stops behind the line (runs with a
+    loss), havoc plays (any of these) and the havoc rate."""
+    p = current_plays(spark, root).where(F.col("play_type").isin(*HAVOC_PLAY_TYPES))
+    sack = F.col("play_type") == "Sack"
+    pick = F.col("play_type").isin(*INTERCEPTION_TYPES)
+    fumble = F.col("play_type").isin(*FUMBLE_TYPES)
+    stop = F.col("play_type").isin(*RUSH_TYPES) & (F.col("yards_gained") < 0)
+    t = p.groupBy("season", F.col("defense").alias("team")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count(F.when(sack, 1)).alias("sacks"),
+        F.count(F.when(pick, 1)).alias("interceptions"),
+        F.count(F.when(fumble, 1)).alias("forced_fumbles"),
+        F.count(F.when(stop, 1)).alias("run_stops_for_loss"),
+        F.count(F.when(sack | pick | fumble | stop, 1)).alias("havoc_plays"))
+    return t.withColumn("havoc_rate", F.col("havoc_plays") / F.col("plays"))
+
+
 def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team: games played, its margin rating, the mean margin
     rating of the opponents it played (a repeat meeting counts twice) and the

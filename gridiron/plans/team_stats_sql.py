@@ -81,3 +81,55 @@ SELECT season, offense AS team, count(*) AS drives,
          / count(*) FILTER (WHERE closest <= 40) END AS points_per_opportunity
 FROM d GROUP BY season, offense
 """
+
+FIELD_POSITION_MARGIN_SQL = f"""
+WITH p AS ({CURRENT_PLAYS_SQL}),
+firsts AS (
+  SELECT drive_id, season, offense, defense, yards_to_goal FROM (
+    SELECT drive_id, season, offense, defense, yards_to_goal,
+           row_number() OVER (PARTITION BY drive_id
+                              ORDER BY play_number, offense, yards_to_goal, defense) AS rk
+    FROM p)
+  WHERE rk = 1
+),
+d AS (
+  SELECT f.drive_id, s.season, f.offense, f.defense, f.yards_to_goal AS start
+  FROM firsts f JOIN (SELECT drive_id, min(season) AS season FROM p GROUP BY drive_id) s
+    USING (drive_id)
+  WHERE f.yards_to_goal IS NOT NULL
+),
+o AS (SELECT season, offense AS team, count(*) AS drives, avg(start) AS start FROM d GROUP BY ALL),
+x AS (SELECT season, defense AS team, count(*) AS opponent_drives, avg(start) AS opponent_start
+      FROM d GROUP BY ALL)
+SELECT season, team, coalesce(o.drives, 0) AS drives, o.start,
+       coalesce(x.opponent_drives, 0) AS opponent_drives, x.opponent_start,
+       x.opponent_start - o.start AS margin
+FROM o FULL OUTER JOIN x USING (season, team)
+"""
+
+DEFENSIVE_HAVOC_SQL = f"""
+WITH p AS ({CURRENT_PLAYS_SQL})
+SELECT season, defense AS team, count(*) AS plays,
+       count(*) FILTER (WHERE play_type = 'Sack') AS sacks,
+       count(*) FILTER (WHERE play_type IN ('Pass Interception Return',
+         'Interception Return Touchdown', 'Pass Interception')) AS interceptions,
+       count(*) FILTER (WHERE play_type IN ('Fumble Recovery (Opponent)', 'Fumble Return Touchdown',
+         'Fumble Recovery (Own)')) AS forced_fumbles,
+       count(*) FILTER (WHERE play_type IN ('Rush', 'Rushing Touchdown') AND yards_gained < 0)
+         AS run_stops_for_loss,
+       count(*) FILTER (WHERE play_type IN ('Sack', 'Pass Interception Return',
+         'Interception Return Touchdown', 'Pass Interception', 'Fumble Recovery (Opponent)',
+         'Fumble Return Touchdown', 'Fumble Recovery (Own)')
+         OR (play_type IN ('Rush', 'Rushing Touchdown') AND yards_gained < 0)) AS havoc_plays,
+       count(*) FILTER (WHERE play_type IN ('Sack', 'Pass Interception Return',
+         'Interception Return Touchdown', 'Pass Interception', 'Fumble Recovery (Opponent)',
+         'Fumble Return Touchdown', 'Fumble Recovery (Own)')
+         OR (play_type IN ('Rush', 'Rushing Touchdown') AND yards_gained < 0)) / count(*) AS havoc_rate
+FROM p
+WHERE play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion',
+                    'Fumble Recovery (Opponent)', 'Passing Touchdown', 'Rushing Touchdown',
+                    'Pass Interception Return', 'Fumble Recovery (Own)',
+                    'Interception Return Touchdown', 'Fumble Return Touchdown', 'Safety',
+                    'Pass', 'Pass Interception')
+GROUP BY season, defense
+"""

@@ -12,6 +12,8 @@ from gridiron.testing import assert_matches_sql
     (team_stats.turnover_margin, team_stats_sql.TURNOVER_MARGIN_SQL),
     (team_stats.explosive_play_rates, team_stats_sql.EXPLOSIVE_PLAY_RATES_SQL),
     (team_stats.scoring_opportunities, team_stats_sql.SCORING_OPPORTUNITIES_SQL),
+    (team_stats.field_position_margin, team_stats_sql.FIELD_POSITION_MARGIN_SQL),
+    (team_stats.defensive_havoc, team_stats_sql.DEFENSIVE_HAVOC_SQL),
 ])
 def test_team_stats_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
@@ -83,6 +85,35 @@ def test_scoring_opportunity_needs_a_play_inside_the_forty(spark, sf0001, scratc
     assert r.points_per_opportunity == pytest.approx(5.0)
 
 
+def test_field_position_margin_sees_both_sides(spark, sf0001, scratch):
+    def play(drive, number, off, dfn, ytg):
+        return dict(drive_id=drive, play_number=number, offense=off, defense=dfn,
+                    yards_to_goal=ytg, play_type="Rush", yards_gained=1)
+    root = _plays_root(spark, sf0001, scratch, [
+        play(1, 1, "A", "B", 75), play(1, 2, "A", "B", 74),
+        play(2, 1, "B", "A", 50), play(3, 1, "A", "B", 65), play(4, 1, "B", "C", 80),
+    ])
+    got = {r.team: r for r in team_stats.field_position_margin(spark, root).collect()}
+    a, b, c = got["A"], got["B"], got["C"]
+    assert (a.drives, a.start, a.opponent_drives, a.opponent_start) == (2, 70.0, 1, 50.0)
+    assert a.margin == pytest.approx(-20.0)
+    assert (b.drives, b.start, b.opponent_drives, b.opponent_start) == (2, 65.0, 2, 70.0)
+    assert (c.drives, c.start, c.opponent_drives, c.opponent_start, c.margin) == (0, None, 1, 80.0, None)
+
+
+def test_defensive_havoc_counts_each_play_once(spark, sf0001, scratch):
+    def play(kind, yards):
+        return dict(offense="A", defense="B", play_type=kind, yards_gained=yards)
+    root = _plays_root(spark, sf0001, scratch, [
+        play("Sack", -7), play("Rush", -2), play("Rush", 0), play("Pass Interception", 0),
+        play("Fumble Recovery (Own)", -1), play("Pass Reception", -3), play("Punt", 40),
+        play("Rushing Touchdown", 3),
+    ])
+    (r,) = team_stats.defensive_havoc(spark, root).collect()
+    assert (r.plays, r.sacks, r.interceptions, r.forced_fumbles, r.run_stops_for_loss) == (7, 1, 1, 1, 1)
+    assert r.havoc_plays == 4 and r.havoc_rate == pytest.approx(4 / 7)
+
+
 def test_strength_of_schedule_averages_opponent_ratings(spark, sf001):
     """Brute force from the ratings and the played games."""
     ratings = {(r.season, r.team): r.rating for r in games.margin_ratings(spark, sf001).collect()}
