@@ -94,6 +94,39 @@ def team_ats_records(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("cover_rate", F.when(decided > 0, F.col("covers") / decided))
 
 
+# Spread bands for favourites, by size of the spread in points: each band
+# holds spreads above the previous limit up to and including its own; the
+# last band is open-ended.
+SPREAD_BANDS = (("0-3", 3.0), ("3-7", 7.0), ("7-14", 14.0), ("14+", None))
+
+
+def favorite_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and spread band: played games with a favourite (spread not
+    zero), how often the favourite won outright and covered, and the mean
+    size of the spread.  Cover rate leaves pushes out of its denominator."""
+    ats = against_the_spread(spark, root).where(F.col("spread") != 0)
+    size = F.abs(F.col("spread"))
+    band = F.lit(SPREAD_BANDS[-1][0])
+    for name, limit in reversed(SPREAD_BANDS[:-1]):
+        band = F.when(size <= limit, F.lit(name)).otherwise(band)
+    home_fav = F.col("spread") < 0
+    won = F.when(home_fav, F.col("home_margin") > 0).otherwise(F.col("home_margin") < 0)
+    covered = F.col("result") == F.when(home_fav, F.lit("home")).otherwise(F.lit("away"))
+    t = ats.groupBy("season", band.alias("spread_band")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(won, 1)).alias("favorite_wins"),
+        F.count(F.when(covered, 1)).alias("favorite_covers"),
+        F.count(F.when(F.col("result") != "push", 1)).alias("_decided"),
+        F.avg(size).alias("mean_spread"))
+    return t.select(
+        "season", "spread_band", "games", "favorite_wins",
+        (F.col("favorite_wins") / F.col("games")).alias("favorite_win_rate"),
+        "favorite_covers",
+        F.when(F.col("_decided") > 0,
+               F.col("favorite_covers") / F.col("_decided")).alias("cover_rate"),
+        "mean_spread")
+
+
 def over_under_results(spark: SparkSession, root: str) -> DataFrame:
     """Whether each played game went over or under its betting total."""
     games = _played(spark, root)

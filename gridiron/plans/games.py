@@ -37,6 +37,33 @@ def team_season_records(spark: SparkSession, root: str) -> DataFrame:
         F.sum("points_for").alias("points_for"), F.sum("points_against").alias("points_against"))
 
 
+# Largest final margin (points) of a one-score game: a touchdown and a
+# two-point try.
+ONE_SCORE_MARGIN = 8
+
+
+def close_game_records(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season: record in one-score games (final margin of 8
+    points or fewer) beside the record in all other games."""
+    sides = team_sides(played_games(spark, root))
+    close = F.abs(F.col("points_for") - F.col("points_against")) <= ONE_SCORE_MARGIN
+    won = F.col("points_for") > F.col("points_against")
+    lost = F.col("points_for") < F.col("points_against")
+    t = sides.groupBy("season", "team").agg(
+        F.count(F.when(close, 1)).alias("close_games"),
+        F.count(F.when(close & won, 1)).alias("close_wins"),
+        F.count(F.when(close & lost, 1)).alias("close_losses"),
+        F.count(F.when(~close, 1)).alias("other_games"),
+        F.count(F.when(~close & won, 1)).alias("other_wins"))
+    return t.select(
+        "season", "team", "close_games", "close_wins", "close_losses",
+        F.when(F.col("close_games") > 0,
+               F.col("close_wins") / F.col("close_games")).alias("close_win_rate"),
+        "other_games", "other_wins",
+        F.when(F.col("other_games") > 0,
+               F.col("other_wins") / F.col("other_games")).alias("other_win_rate"))
+
+
 def conference_standings(spark: SparkSession, root: str) -> DataFrame:
     """Conference wins, losses, win share and place per season and conference."""
     games = played_games(spark, root).where(

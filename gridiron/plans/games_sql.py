@@ -177,3 +177,40 @@ SELECT b.game_id, (SELECT min(season) FROM moves m WHERE m.game_id = b.game_id)
        (SELECT min(provider) FROM moves m WHERE m.game_id = b.game_id AND m.move = b.move) AS provider
 FROM best b ORDER BY b.move DESC, b.game_id LIMIT 20
 """
+
+CLOSE_GAME_RECORDS_SQL = f"""
+WITH {CURRENT_PLAYED_GAMES_CTE},{_SIDES_CTE}
+SELECT season, team,
+       count(*) FILTER (WHERE abs(pf - pa) <= 8) AS close_games,
+       count(*) FILTER (WHERE abs(pf - pa) <= 8 AND pf > pa) AS close_wins,
+       count(*) FILTER (WHERE abs(pf - pa) <= 8 AND pf < pa) AS close_losses,
+       CASE WHEN count(*) FILTER (WHERE abs(pf - pa) <= 8) > 0
+            THEN count(*) FILTER (WHERE abs(pf - pa) <= 8 AND pf > pa)
+                 / count(*) FILTER (WHERE abs(pf - pa) <= 8) END AS close_win_rate,
+       count(*) FILTER (WHERE abs(pf - pa) > 8) AS other_games,
+       count(*) FILTER (WHERE abs(pf - pa) > 8 AND pf > pa) AS other_wins,
+       CASE WHEN count(*) FILTER (WHERE abs(pf - pa) > 8) > 0
+            THEN count(*) FILTER (WHERE abs(pf - pa) > 8 AND pf > pa)
+                 / count(*) FILTER (WHERE abs(pf - pa) > 8) END AS other_win_rate
+FROM sides GROUP BY season, team
+"""
+
+FAVORITE_WIN_RATES_SQL = f"""
+WITH ats AS ({AGAINST_THE_SPREAD_SQL}),
+f AS (
+  SELECT season, abs(spread) AS size,
+         CASE WHEN abs(spread) <= 3 THEN '0-3' WHEN abs(spread) <= 7 THEN '3-7'
+              WHEN abs(spread) <= 14 THEN '7-14' ELSE '14+' END AS spread_band,
+         CASE WHEN spread < 0 THEN home_margin > 0 ELSE home_margin < 0 END AS won,
+         result = CASE WHEN spread < 0 THEN 'home' ELSE 'away' END AS covered,
+         result <> 'push' AS decided
+  FROM ats WHERE spread <> 0
+)
+SELECT season, spread_band, count(*) AS games, count(*) FILTER (WHERE won) AS favorite_wins,
+       count(*) FILTER (WHERE won) / count(*) AS favorite_win_rate,
+       count(*) FILTER (WHERE covered) AS favorite_covers,
+       CASE WHEN count(*) FILTER (WHERE decided) > 0
+            THEN count(*) FILTER (WHERE covered) / count(*) FILTER (WHERE decided) END AS cover_rate,
+       avg(size) AS mean_spread
+FROM f GROUP BY season, spread_band
+"""

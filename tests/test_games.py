@@ -18,6 +18,8 @@ CASES = [
     (betting.over_under_results, S.OVER_UNDER_RESULTS_SQL),
     (betting.consensus_spreads, S.CONSENSUS_SPREADS_SQL),
     (betting.largest_line_moves, S.LARGEST_LINE_MOVES_SQL),
+    (games.close_game_records, S.CLOSE_GAME_RECORDS_SQL),
+    (betting.favorite_win_rates, S.FAVORITE_WIN_RATES_SQL),
 ]
 
 
