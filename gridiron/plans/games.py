@@ -64,6 +64,29 @@ def close_game_records(spark: SparkSession, root: str) -> DataFrame:
                F.col("other_wins") / F.col("other_games")).alias("other_win_rate"))
 
 
+# Exponent of the points-based (Pythagorean) expected win share, as commonly
+# fitted for college football.
+PYTHAGOREAN_EXPONENT = 2.37
+
+
+def pythagorean_expectation(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season: record, points for and against, actual win share
+    (a tie counts half), the win share expected from points
+    (pf^e / (pf^e + pa^e)), expected wins and the difference ("luck")."""
+    sides = team_sides(played_games(spark, root))
+    t = sides.groupBy("season", "team").agg(
+        *_results(sides),
+        F.sum("points_for").alias("points_for"), F.sum("points_against").alias("points_against"))
+    e = PYTHAGOREAN_EXPONENT
+    pf, pa = F.pow(F.col("points_for"), e), F.pow(F.col("points_against"), e)
+    expected = F.when(pf + pa > 0, pf / (pf + pa))
+    share = (F.col("wins") + 0.5 * F.col("ties")) / F.col("games")
+    return t.select(
+        "season", "team", "games", "wins", "losses", "ties", "points_for", "points_against",
+        share.alias("win_share"), expected.alias("expected_win_share"),
+        (expected * F.col("games")).alias("expected_wins"), (share - expected).alias("luck"))
+
+
 def conference_standings(spark: SparkSession, root: str) -> DataFrame:
     """Conference wins, losses, win share and place per season and conference."""
     games = played_games(spark, root).where(

@@ -214,3 +214,41 @@ SELECT season, spread_band, count(*) AS games, count(*) FILTER (WHERE won) AS fa
        avg(size) AS mean_spread
 FROM f GROUP BY season, spread_band
 """
+
+PYTHAGOREAN_EXPECTATION_SQL = f"""
+WITH {CURRENT_PLAYED_GAMES_CTE},{_SIDES_CTE},
+t AS (
+  SELECT season, team, count(*) AS games, count(*) FILTER (WHERE pf > pa) AS wins,
+         count(*) FILTER (WHERE pf < pa) AS losses, count(*) FILTER (WHERE pf = pa) AS ties,
+         sum(pf)::BIGINT AS points_for, sum(pa)::BIGINT AS points_against
+  FROM sides GROUP BY season, team
+),
+x AS (
+  SELECT *, (wins + 0.5 * ties) / games AS win_share,
+         CASE WHEN pow(points_for, 2.37) + pow(points_against, 2.37) > 0
+              THEN pow(points_for, 2.37) / (pow(points_for, 2.37) + pow(points_against, 2.37))
+         END AS expected_win_share
+  FROM t
+)
+SELECT season, team, games, wins, losses, ties, points_for, points_against, win_share,
+       expected_win_share, expected_win_share * games AS expected_wins,
+       win_share - expected_win_share AS luck
+FROM x
+"""
+
+COMEBACK_WINS_SQL = f"""
+WITH {CURRENT_PLAYED_GAMES_CTE},
+w AS (
+  SELECT game_id, adjust_for_spread, count(*) AS plays, min(home_win_prob) AS low,
+         max(home_win_prob) AS high
+  FROM win_probability WHERE home_win_prob IS NOT NULL GROUP BY game_id, adjust_for_spread
+)
+SELECT w.game_id, w.adjust_for_spread, g.season, g.week,
+       CASE WHEN g.home_points > g.away_points THEN g.home_team ELSE g.away_team END AS winner,
+       CASE WHEN g.home_points > g.away_points THEN g.away_team ELSE g.home_team END AS loser,
+       abs(g.home_points - g.away_points) AS margin, w.plays,
+       CASE WHEN g.home_points > g.away_points THEN w.low ELSE 1 - w.high END
+         AS winner_lowest_win_prob
+FROM w JOIN played g ON g.game_id = w.game_id
+WHERE g.home_points <> g.away_points
+"""

@@ -17,7 +17,6 @@ from gridiron.sources.tables import read_table
 
 GAME_SERIES = ("game_id", "adjust_for_spread")
 
-# Width of a calibration band of win probability.
 # Calibration bands of win probability: tenths, with 1.0 in the top band.
 CALIBRATION_BANDS = 10
 
@@ -80,3 +79,28 @@ def win_probability_calibration(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("plays"),
         F.avg("home_win_prob").alias("mean_prob"),
         F.avg("home_won").alias("home_win_share"))
+
+
+def comeback_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Per decided played game and win-probability variant: winner, loser,
+    final margin and the winner's lowest win probability during the game -
+    how far back the winner came.
+
+    Win probability rows are reduced to one row per game and variant before
+    they meet the games, so the join moves two rows per game.
+    """
+    games = current_played_games(read_table(spark, root, "games", ["game_id", "landed_at"])).where(
+        F.col("home_points") != F.col("away_points"))
+    wp = _wp(spark, root).where(F.col("home_win_prob").isNotNull())
+    per_game = wp.groupBy(*GAME_SERIES).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.min("home_win_prob").alias("_low"), F.max("home_win_prob").alias("_high"))
+    home_won = F.col("home_points") > F.col("away_points")
+    j = per_game.join(games.select("game_id", "season", "week", "home_team", "away_team",
+                                   "home_points", "away_points"), "game_id")
+    return j.select(
+        "game_id", "adjust_for_spread", "season", "week",
+        F.when(home_won, F.col("home_team")).otherwise(F.col("away_team")).alias("winner"),
+        F.when(home_won, F.col("away_team")).otherwise(F.col("home_team")).alias("loser"),
+        F.abs(F.col("home_points") - F.col("away_points")).alias("margin"), "plays",
+        F.when(home_won, F.col("_low")).otherwise(1 - F.col("_high")).alias("winner_lowest_win_prob"))

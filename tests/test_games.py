@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from gridiron.plans import betting, games
+from gridiron.plans import betting, games, win_probability
 from gridiron.plans import games_sql as S
 from gridiron.testing import assert_matches_sql
 
@@ -20,6 +20,8 @@ CASES = [
     (betting.largest_line_moves, S.LARGEST_LINE_MOVES_SQL),
     (games.close_game_records, S.CLOSE_GAME_RECORDS_SQL),
     (betting.favorite_win_rates, S.FAVORITE_WIN_RATES_SQL),
+    (games.pythagorean_expectation, S.PYTHAGOREAN_EXPECTATION_SQL),
+    (win_probability.comeback_wins, S.COMEBACK_WINS_SQL),
 ]
 
 
