@@ -1,5 +1,6 @@
 """Team season statistics: turnovers, explosive plays, scoring opportunities,
-field position, defensive havoc and strength of schedule.
+field position, defensive havoc, strength of schedule and conference
+strength.
 
 Play-based jobs read the current version of each play (latest landing);
 strength of schedule reads the current played games and the margin ratings.
@@ -191,3 +192,37 @@ def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     rank = F.rank().over(Window.partitionBy("season").orderBy(F.col("opponent_rating").desc()))
     return t.select("season", "team", "games", "rating", "opponent_rating",
                     rank.alias("schedule_rank"))
+
+
+def conference_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and conference: member teams, their mean margin rating, the
+    conference's record in non-conference games and its rank in the season by
+    mean rating (1 = strongest).  Independents (no conference) are left out.
+
+    Game sides are reduced to one row per team and season (its conference
+    and non-conference results) before they meet the ratings, which hold one
+    row per team and season as well; the conference aggregate and the rank
+    window then see one row per team and per conference.
+    """
+    sides = team_sides(played_games(spark, root)).where(F.col("conference").isNotNull())
+    non_conf = F.col("conference_game") == F.lit(False)
+    per_team = sides.groupBy("season", "team").agg(
+        F.max("conference").alias("conference"),
+        F.count(F.when(non_conf, 1)).alias("nc_games"),
+        F.count(F.when(non_conf & (F.col("points_for") > F.col("points_against")), 1)).alias("nc_wins"),
+        F.count(F.when(non_conf & (F.col("points_for") < F.col("points_against")), 1)).alias("nc_losses"))
+    ratings = margin_ratings(spark, root).select("season", "team", "rating")
+    t = per_team.join(ratings, ["season", "team"]).groupBy("season", "conference").agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.avg("rating").alias("mean_rating"),
+        F.sum("nc_games").alias("non_conference_games"),
+        F.sum("nc_wins").alias("non_conference_wins"),
+        F.sum("nc_losses").alias("non_conference_losses"))
+    rank = F.rank().over(Window.partitionBy("season").orderBy(F.col("mean_rating").desc()))
+    return t.select(
+        "season", "conference", "teams", "mean_rating", "non_conference_games",
+        "non_conference_wins", "non_conference_losses",
+        F.when(F.col("non_conference_games") > 0,
+               F.col("non_conference_wins") / F.col("non_conference_games")
+               ).alias("non_conference_win_share"),
+        rank.alias("strength_rank"))

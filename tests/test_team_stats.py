@@ -114,8 +114,10 @@ def test_defensive_havoc_counts_each_play_once(spark, sf0001, scratch):
     assert r.havoc_plays == 4 and r.havoc_rate == pytest.approx(4 / 7)
 
 
-def test_strength_of_schedule_averages_opponent_ratings(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_strength_of_schedule_averages_opponent_ratings(spark, request, which):
     """Brute force from the ratings and the played games."""
+    sf001 = request.getfixturevalue(which)
     ratings = {(r.season, r.team): r.rating for r in games.margin_ratings(spark, sf001).collect()}
     opponents = {}
     for g in games.played_games(spark, sf001).collect():
@@ -135,3 +137,39 @@ def test_strength_of_schedule_averages_opponent_ratings(spark, sf001):
     for r in got:
         harder = sum(1 for x in by_season[r.season] if x > r.opponent_rating)
         assert r.schedule_rank == harder + 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_conference_strength_from_ratings_and_games(spark, request, which):
+    """Brute force from the ratings and the played games."""
+    sf001 = request.getfixturevalue(which)
+    ratings = {(r.season, r.team): r.rating for r in games.margin_ratings(spark, sf001).collect()}
+    conf, nc = {}, {}
+    for g in games.played_games(spark, sf001).collect():
+        for team, c, pf, pa in ((g.home_team, g.home_conference, g.home_points, g.away_points),
+                                (g.away_team, g.away_conference, g.away_points, g.home_points)):
+            if c is None:
+                continue
+            key = (g.season, team)
+            conf[key] = max(conf.get(key, c), c)
+            rec = nc.setdefault(key, [0, 0, 0])
+            if g.conference_game is False:
+                rec[0] += 1
+                rec[1] += pf > pa
+                rec[2] += pf < pa
+    expected = {}
+    for (season, team), c in conf.items():
+        e = expected.setdefault((season, c), [[], 0, 0, 0])
+        e[0].append(ratings[(season, team)])
+        for i in range(3):
+            e[i + 1] += nc[(season, team)][i]
+    got = team_stats.conference_strength(spark, sf001).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        rs, n, w, lost = expected[(r.season, r.conference)]
+        assert r.teams == len(rs)
+        assert r.mean_rating == pytest.approx(sum(rs) / len(rs), rel=1e-9, abs=1e-9)
+        assert (r.non_conference_games, r.non_conference_wins, r.non_conference_losses) == (n, w, lost)
+        assert r.non_conference_win_share == (pytest.approx(w / n) if n else None)
+        better = sum(1 for x in got if x.season == r.season and x.mean_rating > r.mean_rating)
+        assert r.strength_rank == better + 1
