@@ -1,6 +1,6 @@
 """Team season statistics: turnovers, explosive plays, scoring opportunities,
-field position, defensive havoc, strength of schedule and conference
-strength.
+field position, defensive havoc, fourth-down decisions, strength of
+schedule and conference strength.
 
 Play-based jobs read the current version of each play (latest landing);
 strength of schedule reads the current played games and the margin ratings.
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gridiron.operators.games import team_sides
 from gridiron.operators.plays import SCRIMMAGE_PLAY_TYPES
-from gridiron.plans.drives import DRIVE_POINTS, current_plays, drive_rows
+from gridiron.plans.drives import (DRIVE_POINTS, OFFENSE_TOUCHDOWN_TYPES, current_plays,
+                                   drive_rows)
 from gridiron.plans.games import margin_ratings, played_games
 
 # Play types on which the offense gives the ball away: interceptions, then
@@ -31,9 +32,15 @@ EXPLOSIVE_RUSH_YARDS = 10
 EXPLOSIVE_PASS_YARDS = 20
 # Fumbles the defense forced, whichever side recovered.
 FUMBLE_TYPES = ("Fumble Recovery (Opponent)", "Fumble Return Touchdown", "Fumble Recovery (Own)")
-# Snaps a defense faces when measuring havoc: the profile scrimmage types
+# Snaps from scrimmage (the defense faces them when measuring havoc; on
+# fourth down they are attempts to convert): the profile scrimmage types
 # plus untyped passes and interceptions without a return.
-HAVOC_PLAY_TYPES = (*SCRIMMAGE_PLAY_TYPES, "Pass", "Pass Interception")
+SNAP_PLAY_TYPES = (*SCRIMMAGE_PLAY_TYPES, "Pass", "Pass Interception")
+# Fourth-down alternatives to a snap: punts and field goal attempts.
+PUNT_TYPES = ("Punt", "Blocked Punt")
+FIELD_GOAL_TYPES = ("Field Goal Good", "Field Goal Missed")
+# Yards to gain at or below which a fourth down is short.
+SHORT_YARDAGE = 2
 # A drive is a scoring opportunity once one of its plays starts at or inside
 # this many yards from the opponent's goal line.
 OPPORTUNITY_YARDS = 40
@@ -150,7 +157,7 @@ def defensive_havoc(spark: SparkSession, root: str) -> DataFrame:
     """Per season and defense, from the snaps it faced: sacks,
     interceptions, forced fumbles, run stops behind the line (runs with a
     loss), havoc plays (any of these) and the havoc rate."""
-    p = current_plays(spark, root).where(F.col("play_type").isin(*HAVOC_PLAY_TYPES))
+    p = current_plays(spark, root).where(F.col("play_type").isin(*SNAP_PLAY_TYPES))
     sack = F.col("play_type") == "Sack"
     pick = F.col("play_type").isin(*INTERCEPTION_TYPES)
     fumble = F.col("play_type").isin(*FUMBLE_TYPES)
@@ -165,6 +172,37 @@ def defensive_havoc(spark: SparkSession, root: str) -> DataFrame:
     return t.withColumn("havoc_rate", F.col("havoc_plays") / F.col("plays"))
 
 
+def fourth_down_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and offense, on fourth down: snaps (attempts to convert),
+    punts and field goal attempts, the share of snaps, how many snaps
+    converted (an offensive touchdown, or the line to gain reached without a
+    turnover) and the same share on short fourth downs (2 yards or fewer)."""
+    t = F.col("play_type")
+    p = current_plays(spark, root).where(
+        (F.col("down") == 4) & t.isin(*SNAP_PLAY_TYPES, *PUNT_TYPES, *FIELD_GOAL_TYPES))
+    go = t.isin(*SNAP_PLAY_TYPES)
+    turnover = t.isin(*INTERCEPTION_TYPES, *FUMBLE_LOST_TYPES)
+    converted = go & (t.isin(*OFFENSE_TOUCHDOWN_TYPES)
+                      | (~turnover & (F.col("yards_gained") >= F.col("distance"))))
+    short = F.col("distance") <= SHORT_YARDAGE
+    a = p.groupBy("season", F.col("offense").alias("team")).agg(
+        F.count(F.lit(1)).alias("fourth_downs"),
+        F.count(F.when(go, 1)).alias("go_attempts"),
+        F.count(F.when(t.isin(*PUNT_TYPES), 1)).alias("punts"),
+        F.count(F.when(t.isin(*FIELD_GOAL_TYPES), 1)).alias("field_goal_attempts"),
+        F.count(F.when(converted, 1)).alias("conversions"),
+        F.count(F.when(short, 1)).alias("short_fourth_downs"),
+        F.count(F.when(short & go, 1)).alias("short_go_attempts"))
+    return a.select(
+        "season", "team", "fourth_downs", "go_attempts", "punts", "field_goal_attempts",
+        (F.col("go_attempts") / F.col("fourth_downs")).alias("go_rate"), "conversions",
+        F.when(F.col("go_attempts") > 0,
+               F.col("conversions") / F.col("go_attempts")).alias("conversion_rate"),
+        "short_fourth_downs",
+        F.when(F.col("short_fourth_downs") > 0,
+               F.col("short_go_attempts") / F.col("short_fourth_downs")).alias("short_go_rate"))
+
+
 def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team: games played, its margin rating, the mean margin
     rating of the opponents it played (a repeat meeting counts twice) and the

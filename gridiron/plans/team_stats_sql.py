@@ -133,3 +133,44 @@ WHERE play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion',
                     'Pass', 'Pass Interception')
 GROUP BY season, defense
 """
+
+FOURTH_DOWN_DECISIONS_SQL = f"""
+WITH p AS (
+  SELECT *,
+         play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion',
+                       'Fumble Recovery (Opponent)', 'Passing Touchdown', 'Rushing Touchdown',
+                       'Pass Interception Return', 'Fumble Recovery (Own)',
+                       'Interception Return Touchdown', 'Fumble Return Touchdown', 'Safety',
+                       'Pass', 'Pass Interception') AS go
+  FROM ({CURRENT_PLAYS_SQL})
+  WHERE down = 4
+),
+q AS (
+  SELECT season, offense, go, distance,
+         play_type IN ('Punt', 'Blocked Punt') AS punt,
+         play_type IN ('Field Goal Good', 'Field Goal Missed') AS fg,
+         go AND (play_type IN ('Passing Touchdown', 'Rushing Touchdown')
+                 OR (play_type NOT IN ('Pass Interception Return', 'Interception Return Touchdown',
+                                       'Pass Interception', 'Fumble Recovery (Opponent)',
+                                       'Fumble Return Touchdown')
+                     AND yards_gained >= distance)) AS converted
+  FROM p
+),
+a AS (
+  SELECT season, offense AS team, count(*) AS fourth_downs,
+         count(*) FILTER (WHERE go) AS go_attempts, count(*) FILTER (WHERE punt) AS punts,
+         count(*) FILTER (WHERE fg) AS field_goal_attempts,
+         count(*) FILTER (WHERE converted) AS conversions,
+         count(*) FILTER (WHERE distance <= 2) AS short_fourth_downs,
+         count(*) FILTER (WHERE distance <= 2 AND go) AS short_go_attempts
+  FROM q WHERE go OR punt OR fg
+  GROUP BY season, offense
+)
+SELECT season, team, fourth_downs, go_attempts, punts, field_goal_attempts,
+       go_attempts / fourth_downs AS go_rate, conversions,
+       CASE WHEN go_attempts > 0 THEN conversions / go_attempts END AS conversion_rate,
+       short_fourth_downs,
+       CASE WHEN short_fourth_downs > 0 THEN short_go_attempts / short_fourth_downs END
+         AS short_go_rate
+FROM a
+"""

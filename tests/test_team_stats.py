@@ -14,6 +14,7 @@ from gridiron.testing import assert_matches_sql
     (team_stats.scoring_opportunities, team_stats_sql.SCORING_OPPORTUNITIES_SQL),
     (team_stats.field_position_margin, team_stats_sql.FIELD_POSITION_MARGIN_SQL),
     (team_stats.defensive_havoc, team_stats_sql.DEFENSIVE_HAVOC_SQL),
+    (team_stats.fourth_down_decisions, team_stats_sql.FOURTH_DOWN_DECISIONS_SQL),
 ])
 def test_team_stats_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
@@ -114,6 +115,21 @@ def test_defensive_havoc_counts_each_play_once(spark, sf0001, scratch):
     assert r.havoc_plays == 4 and r.havoc_rate == pytest.approx(4 / 7)
 
 
+def test_fourth_down_conversions_exclude_turnovers(spark, sf0001, scratch):
+    def play(kind, dist, yards, down=4):
+        return dict(offense="A", defense="B", down=down, distance=dist, play_type=kind,
+                    yards_gained=yards)
+    root = _plays_root(spark, sf0001, scratch, [
+        play("Rush", 1, 1), play("Pass Reception", 5, 4), play("Rushing Touchdown", 3, 3),
+        play("Fumble Recovery (Opponent)", 2, 5), play("Punt", 8, 40),
+        play("Field Goal Good", 6, 0), play("Penalty", 4, 5), play("Rush", 1, 9, down=3),
+    ])
+    (r,) = team_stats.fourth_down_decisions(spark, root).collect()
+    assert (r.fourth_downs, r.go_attempts, r.punts, r.field_goal_attempts) == (6, 4, 1, 1)
+    assert r.conversions == 2 and r.conversion_rate == pytest.approx(0.5)
+    assert r.short_fourth_downs == 2 and r.short_go_rate == pytest.approx(1.0)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_strength_of_schedule_averages_opponent_ratings(spark, request, which):
     """Brute force from the ratings and the played games."""
