@@ -1,5 +1,5 @@
-"""Player statistics: play-level totals, parsed box-score lines, season totals,
-box-versus-play reconciliation and usage leaders."""
+"""Player statistics: play-level totals and explosive plays, parsed box-score
+lines, season totals, box-versus-play reconciliation and usage leaders."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.text import INTEGER_PATTERN, SLASH_PATTERN, parse_decimal, parse_whole
 from gridiron.operators.landing import distinct_rows
+from gridiron.plans.team_stats import EXPLOSIVE_PASS_YARDS, EXPLOSIVE_RUSH_YARDS
 from gridiron.sources.tables import read_table
 
 BOX_YARD_CATEGORIES = ("passing", "rushing", "receiving")
@@ -24,6 +25,31 @@ def player_season_play_totals(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("game_id").alias("games"))
 
 
+def player_explosive_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and athlete, from player-play stats: credited runs and
+    catches with known yards, explosive ones (runs of 10+ yards, catches of
+    20+, the team thresholds) and their rates.  Exact repeats count once;
+    team rows (no athlete id) are left out."""
+    stats = distinct_rows(read_table(spark, root, "player_play_stats")).where(
+        F.col("athlete_id").isNotNull() & F.col("stat").isNotNull()
+        & F.col("stat_type").isin("Rush", "Reception"))
+    rush = F.col("stat_type") == "Rush"
+    t = stats.groupBy("season", "athlete_id").agg(
+        F.min("athlete_name").alias("athlete_name"),
+        F.min("team").alias("team"),
+        F.count(F.when(rush, 1)).alias("rushes"),
+        F.count(F.when(rush & (F.col("stat") >= EXPLOSIVE_RUSH_YARDS), 1)).alias("explosive_rushes"),
+        F.count(F.when(~rush, 1)).alias("receptions"),
+        F.count(F.when(~rush & (F.col("stat") >= EXPLOSIVE_PASS_YARDS), 1)).alias("explosive_receptions"))
+    return t.select(
+        "season", "athlete_id", "athlete_name", "team", "rushes", "explosive_rushes",
+        F.when(F.col("rushes") > 0,
+               F.col("explosive_rushes") / F.col("rushes")).alias("explosive_rush_rate"),
+        "receptions", "explosive_receptions",
+        F.when(F.col("receptions") > 0,
+               F.col("explosive_receptions") / F.col("receptions")).alias("explosive_reception_rate"))
+
+
 def parse_stat_text(stats: DataFrame) -> DataFrame:
     """Adds value, made and attempted parsed from the stat text.
 

@@ -12,6 +12,26 @@ FROM (SELECT DISTINCT * FROM player_play_stats) WHERE athlete_id IS NOT NULL
 GROUP BY season, athlete_id, stat_type
 """
 
+PLAYER_EXPLOSIVE_PLAYS_SQL = """
+WITH s AS (
+  SELECT * FROM (SELECT DISTINCT * FROM player_play_stats)
+  WHERE athlete_id IS NOT NULL AND stat IS NOT NULL AND stat_type IN ('Rush', 'Reception')
+),
+t AS (
+  SELECT season, athlete_id, min(athlete_name) AS athlete_name, min(team) AS team,
+         count(*) FILTER (WHERE stat_type = 'Rush') AS rushes,
+         count(*) FILTER (WHERE stat_type = 'Rush' AND stat >= 10) AS explosive_rushes,
+         count(*) FILTER (WHERE stat_type = 'Reception') AS receptions,
+         count(*) FILTER (WHERE stat_type = 'Reception' AND stat >= 20) AS explosive_receptions
+  FROM s GROUP BY season, athlete_id
+)
+SELECT season, athlete_id, athlete_name, team, rushes, explosive_rushes,
+       CASE WHEN rushes > 0 THEN explosive_rushes / rushes END AS explosive_rush_rate,
+       receptions, explosive_receptions,
+       CASE WHEN receptions > 0 THEN explosive_receptions / receptions END AS explosive_reception_rate
+FROM t
+"""
+
 PARSE_PLAYER_GAME_STATS_SQL = f"""
 WITH t AS (
   SELECT *, regexp_full_match(trim(stat), '([+-]?[0-9]+)/([+-]?[0-9]+)') AS slash FROM player_game_stats

@@ -6,6 +6,7 @@ from gridiron.testing import assert_matches_sql
 
 CASES = [
     (players.player_season_play_totals, S.PLAYER_SEASON_PLAY_TOTALS_SQL),
+    (players.player_explosive_plays, S.PLAYER_EXPLOSIVE_PLAYS_SQL),
     (players.parse_player_game_stats, S.PARSE_PLAYER_GAME_STATS_SQL),
     (players.player_season_box_totals, S.PLAYER_SEASON_BOX_TOTALS_SQL),
     (players.rushing_yards_reconciliation, S.RUSHING_YARDS_RECONCILIATION_SQL),
