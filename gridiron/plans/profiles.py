@@ -153,6 +153,28 @@ def team_game_efficiency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Bands of yards to gain for the down-and-distance table: each holds the
+# distances up to and including its limit; the last is open-ended.
+DISTANCE_BANDS = (("1-2", 2), ("3-6", 6), ("7-10", 10), ("11+", None))
+
+
+def success_by_down_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, down and band of yards to gain: labelled plays, success
+    rate, explosiveness (exact mean PPA of successful plays) and pass share.
+    Distances are the repaired ones of the labels (0 becomes 1); the table
+    holds a few dozen rows per season, aggregated map-side before its one
+    shuffle."""
+    labelled = P.label_plays(_plays(spark, root))
+    band = F.lit(DISTANCE_BANDS[-1][0])
+    for name, limit in reversed(DISTANCE_BANDS[:-1]):
+        band = F.when(F.col("distance") <= limit, F.lit(name)).otherwise(band)
+    return labelled.groupBy("season", "down", band.alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.avg("success").alias("success_rate"),
+        exact_mean(F.when(F.col("success") == 1, F.col("ppa"))).alias("isoppp"),
+        F.avg(F.col("pass_play").cast("int")).alias("pass_share"))
+
+
 def current_plays(spark: SparkSession, root: str) -> DataFrame:
     """Latest landing of every play (re-sends replace earlier versions)."""
     return latest_landing(_plays(spark, root), "play_id")

@@ -256,3 +256,14 @@ SELECT game_id, offense AS team, min(defense) AS defense, count(*) AS plays,
        avg(pass_play::INTEGER) AS pass_share, avg(run_play::INTEGER) AS run_share
 FROM labelled GROUP BY game_id, offense
 """
+
+SUCCESS_BY_DOWN_DISTANCE_SQL = f"""
+WITH {LABELLED_PLAYS_CTE}
+SELECT season, down,
+       CASE WHEN distance <= 2 THEN '1-2' WHEN distance <= 6 THEN '3-6'
+            WHEN distance <= 10 THEN '7-10' ELSE '11+' END AS distance_band,
+       count(*) AS plays, avg(success) AS success_rate,
+       avg(ppa::DECIMAL(38,18)) FILTER (WHERE success = 1)::DOUBLE AS isoppp,
+       avg(pass_play::INTEGER) AS pass_share
+FROM labelled GROUP BY 1, 2, 3
+"""

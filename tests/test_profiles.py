@@ -16,6 +16,7 @@ CASES = [
     (profiles.conference_success_ranks, profiles_sql.CONFERENCE_SUCCESS_RANKS_SQL),
     (profiles.weekly_cumulative_success, profiles_sql.WEEKLY_CUMULATIVE_SUCCESS_SQL),
     (profiles.team_game_efficiency, profiles_sql.TEAM_GAME_EFFICIENCY_SQL),
+    (profiles.success_by_down_distance, profiles_sql.SUCCESS_BY_DOWN_DISTANCE_SQL),
 ]
 
 
