@@ -87,6 +87,24 @@ def pythagorean_expectation(spark: SparkSession, root: str) -> DataFrame:
         (expected * F.col("games")).alias("expected_wins"), (share - expected).alias("luck"))
 
 
+def home_road_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season: games, wins and mean scoring margin at home, on
+    the road and at neutral sites (a neutral-site game counts only as
+    neutral, whichever side is listed as home)."""
+    sides = team_sides(played_games(spark, root))
+    neutral = F.coalesce(F.col("neutral_site"), F.lit(False))
+    venue = F.when(neutral, F.lit("neutral")).when(F.col("is_home"), F.lit("home")).otherwise(
+        F.lit("road"))
+    margin = F.col("points_for") - F.col("points_against")
+    aggs = []
+    for v in ("home", "road", "neutral"):
+        here = F.col("_venue") == v
+        aggs += [F.count(F.when(here, 1)).alias(f"{v}_games"),
+                 F.count(F.when(here & (margin > 0), 1)).alias(f"{v}_wins"),
+                 F.avg(F.when(here, margin)).alias(f"{v}_margin")]
+    return sides.withColumn("_venue", venue).groupBy("season", "team").agg(*aggs)
+
+
 def conference_standings(spark: SparkSession, root: str) -> DataFrame:
     """Conference wins, losses, win share and place per season and conference."""
     games = played_games(spark, root).where(

@@ -252,3 +252,25 @@ SELECT w.game_id, w.adjust_for_spread, g.season, g.week,
 FROM w JOIN played g ON g.game_id = w.game_id
 WHERE g.home_points <> g.away_points
 """
+
+HOME_ROAD_SPLITS_SQL = f"""
+WITH {CURRENT_PLAYED_GAMES_CTE},
+v AS (
+  SELECT season, home_team AS team, home_points - away_points AS m,
+         CASE WHEN coalesce(neutral_site, FALSE) THEN 'neutral' ELSE 'home' END AS venue FROM played
+  UNION ALL
+  SELECT season, away_team AS team, away_points - home_points AS m,
+         CASE WHEN coalesce(neutral_site, FALSE) THEN 'neutral' ELSE 'road' END AS venue FROM played
+)
+SELECT season, team,
+       count(*) FILTER (WHERE venue = 'home') AS home_games,
+       count(*) FILTER (WHERE venue = 'home' AND m > 0) AS home_wins,
+       avg(m) FILTER (WHERE venue = 'home') AS home_margin,
+       count(*) FILTER (WHERE venue = 'road') AS road_games,
+       count(*) FILTER (WHERE venue = 'road' AND m > 0) AS road_wins,
+       avg(m) FILTER (WHERE venue = 'road') AS road_margin,
+       count(*) FILTER (WHERE venue = 'neutral') AS neutral_games,
+       count(*) FILTER (WHERE venue = 'neutral' AND m > 0) AS neutral_wins,
+       avg(m) FILTER (WHERE venue = 'neutral') AS neutral_margin
+FROM v GROUP BY season, team
+"""

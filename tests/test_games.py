@@ -19,6 +19,7 @@ CASES = [
     (betting.consensus_spreads, S.CONSENSUS_SPREADS_SQL),
     (betting.largest_line_moves, S.LARGEST_LINE_MOVES_SQL),
     (games.close_game_records, S.CLOSE_GAME_RECORDS_SQL),
+    (games.home_road_splits, S.HOME_ROAD_SPLITS_SQL),
     (betting.favorite_win_rates, S.FAVORITE_WIN_RATES_SQL),
     (games.pythagorean_expectation, S.PYTHAGOREAN_EXPECTATION_SQL),
     (win_probability.comeback_wins, S.COMEBACK_WINS_SQL),
