@@ -1,5 +1,5 @@
 """Team season statistics: turnovers, explosive plays, scoring opportunities,
-field position, defensive havoc, fourth-down decisions, strength of
+field position, defensive havoc, fourth-down decisions, pace, strength of
 schedule and conference strength.
 
 Play-based jobs read the current version of each play (latest landing);
@@ -203,6 +203,21 @@ def fourth_down_decisions(spark: SparkSession, root: str) -> DataFrame:
                F.col("short_go_attempts") / F.col("short_fourth_downs")).alias("short_go_rate"))
 
 
+def offensive_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and offense: games with snaps, snaps from scrimmage, snaps
+    per game and the most snaps in one game.  Snaps are first counted per
+    game (a few rows per game and task after partial aggregation), then per
+    team."""
+    p = current_plays(spark, root).where(F.col("play_type").isin(*SNAP_PLAY_TYPES))
+    per_game = p.groupBy("season", F.col("offense").alias("team"), "game_id").agg(
+        F.count(F.lit(1)).alias("snaps"))
+    t = per_game.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("snaps").alias("snaps"),
+        F.max("snaps").alias("most_snaps"))
+    return t.select("season", "team", "games", "snaps",
+                    (F.col("snaps") / F.col("games")).alias("snaps_per_game"), "most_snaps")
+
+
 def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team: games played, its margin rating, the mean margin
     rating of the opponents it played (a repeat meeting counts twice) and the

@@ -174,3 +174,19 @@ SELECT season, team, fourth_downs, go_attempts, punts, field_goal_attempts,
          AS short_go_rate
 FROM a
 """
+
+OFFENSIVE_PACE_SQL = f"""
+WITH g AS (
+  SELECT season, offense AS team, game_id, count(*) AS snaps
+  FROM ({CURRENT_PLAYS_SQL})
+  WHERE play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion',
+                      'Fumble Recovery (Opponent)', 'Passing Touchdown', 'Rushing Touchdown',
+                      'Pass Interception Return', 'Fumble Recovery (Own)',
+                      'Interception Return Touchdown', 'Fumble Return Touchdown', 'Safety',
+                      'Pass', 'Pass Interception')
+  GROUP BY ALL
+)
+SELECT season, team, count(*) AS games, sum(snaps)::BIGINT AS snaps,
+       sum(snaps) / count(*) AS snaps_per_game, max(snaps) AS most_snaps
+FROM g GROUP BY season, team
+"""

@@ -15,6 +15,7 @@ from gridiron.testing import assert_matches_sql
     (team_stats.field_position_margin, team_stats_sql.FIELD_POSITION_MARGIN_SQL),
     (team_stats.defensive_havoc, team_stats_sql.DEFENSIVE_HAVOC_SQL),
     (team_stats.fourth_down_decisions, team_stats_sql.FOURTH_DOWN_DECISIONS_SQL),
+    (team_stats.offensive_pace, team_stats_sql.OFFENSIVE_PACE_SQL),
 ])
 def test_team_stats_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
@@ -130,6 +131,18 @@ def test_fourth_down_conversions_exclude_turnovers(spark, sf0001, scratch):
     assert r.short_fourth_downs == 2 and r.short_go_rate == pytest.approx(1.0)
 
 
+def test_offensive_pace_counts_snaps_per_game(spark, sf0001, scratch):
+    def play(game, kind):
+        return dict(offense="A", defense="B", game_id=game, play_type=kind)
+    root = _plays_root(spark, sf0001, scratch, [
+        play(1, "Rush"), play(1, "Pass Incompletion"), play(1, "Punt"), play(1, "Sack"),
+        play(2, "Pass"), play(2, "Kickoff"),
+    ])
+    (r,) = team_stats.offensive_pace(spark, root).collect()
+    assert (r.games, r.snaps, r.most_snaps) == (2, 4, 3)
+    assert r.snaps_per_game == pytest.approx(2.0)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_strength_of_schedule_averages_opponent_ratings(spark, request, which):
     """Brute force from the ratings and the played games."""
