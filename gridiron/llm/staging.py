@@ -31,9 +31,11 @@ class Stage:
         path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def broadcast_checked(stage: Stage) -> DataFrame:
-    """The staged table of narrow rows, marked for broadcast if it is small.
+def broadcast_checked(stage: Stage, df: DataFrame | None = None) -> DataFrame:
+    """The staged table of narrow rows, or ``df`` made from it, marked for
+    broadcast if the table is small.
 
     A larger table joins by a shuffle with the same result.
     """
-    return F.broadcast(stage.df) if stage.df.count() <= BROADCAST_ROWS else stage.df
+    df = stage.df if df is None else df
+    return F.broadcast(df) if stage.df.count() <= BROADCAST_ROWS else df
