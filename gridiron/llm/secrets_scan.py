@@ -18,6 +18,8 @@ ordered by start.  A null or empty text has none.  Further columns are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,16 @@ from gridiron.sources.tables import read_table
 _ASSIGN = (r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]"
            r"|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 
-#: Kind, pattern, the group whose length counts, and its least length.
+#: Kind, pattern, the group whose length counts, its least length, and words
+#: (lower-case) of which a text with such a secret holds one.
 FORMATS = (
-    ("assign", _ASSIGN, 1, 12),
-    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
-    ("hex", r"[0-9a-f]{16,}", 0, 16),
+    ("assign", _ASSIGN, 1, 12, ("passw", "secret", "token", "apikey", "api_key")),
+    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18, ("akia",)),
+    ("hex", r"[0-9a-f]{16,}", 0, 16, ()),
 )
 
 WINDOW = 20
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: Character classes, narrowest first, and the bits per character from which a
@@ -49,14 +52,18 @@ ALLOWED = (
 )
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+_NO_SPANS = "cast(array() as array<struct<start:int,end:int,kind:string,text:string>>)"
+
+
+def _spans(text: Column, low: Column, kind: str, pattern: str, group: int, least: int, words: tuple) -> Column:
     """Leftmost matches that don't overlap, as structs of start, end and kind.
 
     Matches and the texts between them alternate, so their lengths add up to
     the places.
     """
+    possible = reduce(Column.__or__, [low.contains(w) for w in words]) if words else text.rlike(pattern)
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,kind:string,text:string>>)").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("found"))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.char_length(pair["gap"])
@@ -67,7 +74,8 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
     found = F.aggregate(pairs, start, add, lambda done: done["found"])
     value = (lambda s: s["text"]) if group == 0 else (lambda s: F.regexp_extract(s["text"], pattern, group))
-    return F.filter(found, lambda s: F.char_length(value(s)) >= least)
+    found = F.filter(found, lambda s: F.char_length(value(s)) >= least)
+    return F.when(possible, found).otherwise(F.expr(_NO_SPANS))
 
 
 def _weight(n: Column) -> Column:
@@ -109,13 +117,15 @@ def _is_random(text: Column) -> Column:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, and ``known`` and ``random``: arrays of spans
     ``start, end, kind, text``.  Random strings don't overlap known ones."""
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", *[_spans(text, *known).alias(known[0]) for known in FORMATS],
-                        _spans(text, "entropy", CANDIDATE, 0, WINDOW).alias("candidates"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("low", F.lower("text"))
+    wanted = (*FORMATS, ("candidates", CANDIDATE, 0, WINDOW, ()))
+    found = docs.select("doc_id", *[_spans(F.col("text"), F.col("low"), *w).alias(w[0]) for w in wanted])
     known = F.concat(*[F.col(name) for name, *_ in FORMATS])
     apart = F.filter("candidates", lambda c: ~F.exists(
         "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & _is_random(c["text"]))
-    return found.withColumn("known", known).select("doc_id", "known", apart.alias("random"))
+    random = F.transform(apart, lambda c: c.withField("kind", F.lit("entropy")))
+    return found.withColumn("known", known).select("doc_id", "known", random.alias("random"))
 
 
 def _written(spans: Column) -> Column:
