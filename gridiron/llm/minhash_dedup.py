@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.llm.components import components, linked_groups
+from gridiron.llm.grouped import whole_groups
 from gridiron.llm.staging import Stage, broadcast_checked
 from gridiron.llm.textblocks import blocks, mix, scan
 from gridiron.sources.tables import read_table
@@ -138,35 +139,11 @@ def in_blocks(rows: DataFrame, group: str, sizes: DataFrame) -> DataFrame:
             .drop("blocks", "own", "other"))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Whole groups, many at a time, of rows sorted by their first ``keys`` columns."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        changed = np.zeros(batch.num_rows - 1, bool)
-        for k in range(keys):
-            column = batch.column(k).to_numpy(zero_copy_only=False)
-            changed |= column[1:] != column[:-1]
-        cuts = np.flatnonzero(changed) + 1
-        fresh = bool(kept) and any(kept[-1].column(k)[-1] != batch.column(k)[0] for k in range(keys))
-        if fresh:
-            yield pa.Table.from_batches(kept)
-            kept = []
-        if len(cuts):
-            yield pa.Table.from_batches([*kept, batch.slice(0, cuts[-1])])
-            kept = [batch.slice(cuts[-1])]
-        else:
-            kept.append(batch)
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def _linker(keys: int, prepare: Callable[[pa.Table], Callable]) -> Callable:
     """A function for mapInArrow: links ``(a, b)`` from each member of a group
     to the first one that it is connected with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, keys):
+        for table in whole_groups(batches, keys):
             ids = table.column("doc_id").to_numpy()
             changed = np.zeros(len(ids), bool)
             changed[0] = True

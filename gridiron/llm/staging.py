@@ -31,11 +31,11 @@ class Stage:
         path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def broadcast_checked(stage: Stage, df: DataFrame | None = None) -> DataFrame:
+def broadcast_checked(stage: Stage, df: DataFrame | None = None, rows: int = BROADCAST_ROWS) -> DataFrame:
     """The staged table of narrow rows, or ``df`` made from it, marked for
-    broadcast if the table is small.
+    broadcast if the table has no more than ``rows``.
 
     A larger table joins by a shuffle with the same result.
     """
     df = stage.df if df is None else df
-    return F.broadcast(df) if stage.df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if stage.df.count() <= rows else df
