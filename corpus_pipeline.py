@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     sample = labelled.training_sample(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
                                       "toxic", F.lit(False), toxicity.SAMPLE)
     scored = toxicity.score_toxicity(docs, toxicity.learn(sample))
-    return scored.where("predicted = 0").select(*docs.columns)
+    return _without(docs, scored.where("predicted = 1"), "toxic-dropped")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

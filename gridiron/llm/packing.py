@@ -37,7 +37,7 @@ from gridiron.sources.tables import read_table
 
 WORDS = 2048
 PER_SOURCE = 3
-SHARD = 4096
+SHARD = 2048
 
 _PIECES = "shard bigint, doc_id bigint, piece int, n_words int, source string, cluster bigint, text string"
 _PACKS = "pack_id bigint, n_words int, doc_ids array<bigint>, pieces array<int>, texts array<string>"

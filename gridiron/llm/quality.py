@@ -10,7 +10,7 @@ weights.
 
 Null and empty texts have no vector: they get the share of good documents among
 those labelled, and 0.5 if there are none.  An empty table gives an empty
-result; further columns are kept.
+result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -107,16 +107,15 @@ def learn(sample: DataFrame) -> Neighbours:
 
 
 def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, and ``predicted``, 0 or 1."""
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
-
+    """``doc_id``, ``score`` from 0 to 1, and ``predicted``, 0 or 1, of ``docs``.
+    Nothing but the texts is scored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(term_frequencies(data, bounds)) for _, data, bounds in blocks(batch.column(0))]
-            yield pa.record_batch([*batch.columns[1:], pa.array(np.concatenate([[], *scores]), pa.float64())], [*kept, "score"])
+            scores = [model.score(term_frequencies(data, bounds)) for _, data, bounds in blocks(batch.column(1))]
+            yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(np.concatenate([[], *scores]), pa.float64())})
 
-    schema = docs.select(*kept).schema.add("score", "double")
-    scored = docs.select(F.col("text").alias("_scanned"), *kept).mapInArrow(run, schema)
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    scored = docs.mapInArrow(run, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
@@ -126,5 +125,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held = held_out(3, 1)
     labels = read_table(spark, root, "labels", ["doc_id", "quality"])
     model = learn(training_sample(docs, labels, "quality", held, SAMPLE))
-    scored = score_quality(docs.select("doc_id", "text"), model)
+    scored = score_quality(docs, model)
     return scored.select("doc_id", held.alias("held_out"), "score", "predicted")

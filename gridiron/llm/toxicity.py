@@ -15,7 +15,7 @@ clause.  The contexts count, since copies of one toxic document share all its
 words.  Up to ``SAMPLE`` documents of each label are used.
 
 Null and empty texts score 0.  Without labels only the listed words count.  An
-empty table gives an empty result; further columns are kept.
+empty table gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -222,16 +222,15 @@ def learn(sample: DataFrame) -> Grammar:
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, and ``predicted``, 0 or 1."""
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
-
+    """``doc_id``, ``score`` from 0 to 1, and ``predicted``, 0 or 1, of ``docs``.
+    Nothing but the texts is scored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [grammar.score(found) for _, data, bounds in blocks(batch.column(0)) for found in grammar.clauses(data, bounds)]
-            yield pa.record_batch([*batch.columns[1:], pa.array(scores, pa.float64())], [*kept, "score"])
+            scores = [grammar.score(found) for _, data, bounds in blocks(batch.column(1)) for found in grammar.clauses(data, bounds)]
+            yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(scores, pa.float64())})
 
-    schema = docs.select(*kept).schema.add("score", "double")
-    scored = docs.select(F.col("text").alias("_scanned"), *kept).mapInArrow(run, schema)
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    scored = docs.mapInArrow(run, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
@@ -241,6 +240,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     held = held_out(4, 2)
     labels = read_table(spark, root, "labels", ["doc_id", "toxic"])
     grammar = learn(training_sample(docs, labels, "toxic", held, SAMPLE))
-    # Only ids and texts are read: a score uses nothing else.
-    scored = score_toxicity(docs.select("doc_id", "text"), grammar)
+    scored = score_toxicity(docs, grammar)
     return scored.select("doc_id", held.alias("held_out"), "score", "predicted")
