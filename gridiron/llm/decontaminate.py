@@ -10,13 +10,13 @@ How it works:
    - of the terms that occur in test items.  A term is a pair of neighbouring
    words (one word for items of a single word), since pairs are far rarer than
    words.
-2. Each window starts from its rarest term.  Its postings, moved back by the
-   term's offset, are the places where the window could begin.
-3. The postings of the window's other terms are intersected with those places.
-   All terms in place is an exact match; at least two thirds of them is a
-   proximity match (some words changed).
+2. Each window starts from its three rarest terms.  Their postings, moved back
+   by the term's offset, are the places where the window could begin.
+3. The postings of all the window's terms are intersected with those places.
+   All terms in place is an exact match.  All but two is a proximity match: a
+   changed word breaks two neighbouring terms, so one of the three is left.
 
-A common term of a window never opens a search unless all its terms are as
+A common term of a window never opens a search unless most of its terms are as
 common.  Null or empty documents and items have no words and match nothing;
 repeated items each count.  Further columns are ignored.
 """
@@ -31,7 +31,8 @@ from gridiron.llm.text_columns import ascii_lower
 from gridiron.sources.tables import read_table
 
 WINDOW = 10
-NEAR = 2 / 3  # share of a window's terms in place for a proximity match
+MISSING = 2  # terms out of place in a proximity match, of
+NEAR_TERMS = 6  # at least so many
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -89,15 +90,16 @@ def passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     rarest = Window.partitionBy("window").orderBy("count", "offset")
     first = (listed.join(places.groupBy("term").count(), "term")
-             .withColumn("rank", F.row_number().over(rarest)).where("rank = 1"))
+             .withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= MISSING + 1))
     begins = (places.join(first.select("term", "offset", "window"), "term")
-              .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "window"))
+              .select("doc_id", (F.col("pos") - F.col("offset")).alias("start"), "window").distinct())
     wanted = (begins.join(windows, "window")
               .select("doc_id", "start", "window", F.size("terms").alias("n_terms"), F.inline("terms"))
               .withColumn("pos", F.col("start") + F.col("offset")))
     found = (wanted.join(places, ["doc_id", "pos", "term"])
              .groupBy("doc_id", "start", "window", "n_terms").agg(F.count("*").alias("in_place"))
-             .where(F.col("in_place") >= NEAR * F.col("n_terms"))
+             .where((F.col("in_place") == F.col("n_terms"))
+                   | ((F.col("n_terms") >= NEAR_TERMS) & (F.col("in_place") >= F.col("n_terms") - MISSING)))
              .select("doc_id", "start", "window", (F.col("in_place") == F.col("n_terms")).alias("exact")))
     lengths = index.where("n_words is not null").select("doc_id", F.greatest("n_words", F.lit(0)).alias("n_words"))
     return lengths, found.join(windows.select("window", "n_words", "items"), "window").drop("window")
