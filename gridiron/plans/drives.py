@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridiron.operators.joins import broadcast_if_small
 from gridiron.operators.landing import latest_landing
+from gridiron.operators.plays import SCRIMMAGE_PLAY_TYPES
 from gridiron.operators.series import next_in_order
 from gridiron.sources.tables import read_table
 
@@ -26,9 +27,16 @@ EXPECTED_POINTS_DISTANCES = (1, 99)
 # Rows in the expected-points table (4 downs x 99 distances x 99 yard lines, with margin).
 MAX_EXPECTED_POINTS_ROWS = 50_000
 # Points credited to the offense at the end of a scoring play when measuring
-# expected points added: touchdown (with the try), field goal, safety against.
+# expected points added: touchdown (with the try), field goal, and what the
+# defense scores against it.
 SCORE_POINTS = {"Passing Touchdown": 7.0, "Rushing Touchdown": 7.0, "Field Goal Good": 3.0,
-                "Safety": -2.0}
+                "Interception Return Touchdown": -7.0, "Fumble Return Touchdown": -7.0, "Safety": -2.0}
+# Snaps from scrimmage: the profile scrimmage types plus untyped passes and
+# interceptions without a return.
+SNAP_PLAY_TYPES = (*SCRIMMAGE_PLAY_TYPES, "Pass", "Pass Interception")
+# Snaps whose yards are a return by the defense, not a gain.
+RETURN_PLAY_TYPES = ("Pass Interception", "Pass Interception Return", "Interception Return Touchdown",
+                     "Fumble Recovery (Opponent)", "Fumble Return Touchdown")
 # Drive numbers per block when looking up a game's next play (a block holds
 # the plays of this many consecutive drives).
 DRIVES_PER_BLOCK = 8
@@ -96,28 +104,34 @@ def expected_points_before_play(spark: SparkSession, root: str) -> DataFrame:
 def play_expected_points_added(spark: SparkSession, root: str) -> DataFrame:
     """Expected points added by each current scrimmage-situation play.
 
-    EP after a play is the next play's EP when the same offense keeps the
-    ball, its negative when possession changes, the points of a scoring
-    play, and 0 at the end of a half or game.  Plays are ordered within the
-    game by drive and play number; the next play is looked up in blocks of
+    EP after a play is that of the next play with an EP, so timeouts and
+    kickoffs are passed over: as it is when the same offense keeps the ball,
+    its negative when possession changes.  A scoring play ends at its points,
+    and the last play of a half or of overtime at 0.  Plays are ordered within
+    the half by drive and play number; the next play is looked up in blocks of
     drives, so no task holds a whole game.
     """
     p = current_plays(spark, root).select(
         "play_id", "game_id", "season", "offense", "period", "drive_number", "play_number",
         "down", "distance", "yards_to_goal", "play_type")
     p = with_expected_points(p, expected_points_table(spark, root))
-    p = next_in_order(p, ["game_id"], ["drive_number", "play_number", "play_id"],
-                      ["offense", "expected_points", "period"], block=DRIVES_PER_BLOCK)
-    half = F.when(F.col("period") <= 2, 1).otherwise(2)
-    next_half = F.when(F.col("next_period") <= 2, 1).otherwise(2)
+    return added_points(p)
+
+
+def added_points(plays: DataFrame) -> DataFrame:
+    """``expected_points_after`` and ``epa`` of plays with ``expected_points``."""
+    half = F.when(F.col("period") <= 2, 1).when(F.col("period") <= 4, 2).otherwise(3)
+    p = plays.where(F.col("expected_points").isNotNull()).withColumn("half", half)
+    p = next_in_order(p, ["game_id", "half"], ["drive_number", "play_number", "play_id"],
+                      ["offense", "expected_points"], block=DRIVES_PER_BLOCK)
     score = F.lit(None).cast("double")
     for play_type, pts in SCORE_POINTS.items():
         score = F.when(F.col("play_type") == play_type, F.lit(pts)).otherwise(score)
     after = (F.when(score.isNotNull(), score)
-             .when(F.col("next_offense").isNull() | (half != next_half), F.lit(0.0))
+             .when(F.col("next_expected_points").isNull(), F.lit(0.0))
              .when(F.col("next_offense") == F.col("offense"), F.col("next_expected_points"))
              .otherwise(-F.col("next_expected_points")))
-    return p.where(F.col("expected_points").isNotNull()).select(
+    return p.select(
         "play_id", "game_id", "season", "offense", "expected_points",
         after.alias("expected_points_after"),
         (after - F.col("expected_points")).alias("epa"))
@@ -137,7 +151,7 @@ def expected_points_added(spark: SparkSession, root: str) -> DataFrame:
 DRIVE_RESULTS = (
     ("touchdown", ("Passing Touchdown", "Rushing Touchdown")),
     ("field goal", ("Field Goal Good",)),
-    ("turnover", ("Pass Interception Return", "Interception Return Touchdown",
+    ("turnover", ("Pass Interception", "Pass Interception Return", "Interception Return Touchdown",
                   "Fumble Recovery (Opponent)", "Fumble Return Touchdown")),
     ("missed field goal", ("Field Goal Missed",)),
     ("punt", ("Punt", "Blocked Punt")),
@@ -148,21 +162,34 @@ DRIVE_RESULTS = (
 def drive_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per drive of the current plays: the :func:`drive_summaries`
     columns plus ``closest_yards_to_goal`` (the fewest yards to the goal line
-    any of its plays started from) and ``defense`` (of its first play).
+    any of its plays started from) and ``defense`` (of its first snap).
+
+    Plays and yards count snaps from scrimmage only, without what the defense
+    returned; kickoffs, punts, kicks and timeouts are neither.  The drive
+    starts at its first snap; without one it has no start, and the teams are
+    those of its first play.
 
     One grouped aggregate by drive_id; the result is the first matching
     class in :data:`DRIVE_RESULTS`, else 'other'.  Columns a caller does not
     select are pruned from the aggregate.
     """
-    p = current_plays(spark, root)
+    return summarize_drives(current_plays(spark, root))
+
+
+def summarize_drives(p: DataFrame) -> DataFrame:
+    """The rows of :func:`drive_rows` from current plays."""
+    snap = F.col("play_type").isin(*SNAP_PLAY_TYPES)
+    gain = snap & ~F.col("play_type").isin(*RETURN_PLAY_TYPES)
+    start = F.struct((~F.coalesce(snap, F.lit(False))).alias("other"), "play_number", "offense",
+                     F.when(snap, F.col("yards_to_goal")).alias("yards_to_goal"), "defense")
     flags = [F.max(F.col("play_type").isin(*types).cast("int")).alias(f"_has_{i}")
              for i, (_, types) in enumerate(DRIVE_RESULTS)]
     d = p.groupBy("drive_id").agg(
         F.min("game_id").alias("game_id"),
         F.min("season").alias("season"),
-        F.min(F.struct("play_number", "offense", "yards_to_goal", "defense")).alias("_first"),
-        F.count(F.lit(1)).alias("plays"),
-        F.coalesce(F.sum("yards_gained"), F.lit(0)).alias("yards"),
+        F.min(start).alias("_first"),
+        F.count(F.when(snap, 1)).alias("plays"),
+        F.coalesce(F.sum(F.when(gain, F.col("yards_gained"))), F.lit(0)).alias("yards"),
         F.min("yards_to_goal").alias("closest_yards_to_goal"),
         *flags)
     result = F.lit("other")
@@ -175,8 +202,8 @@ def drive_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drive_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """One row per drive of the current plays: offense (of its first play),
-    plays, yards gained, starting yards to the goal line and result
+    """One row per drive of the current plays: offense (of its first snap),
+    snaps, yards gained on them, starting yards to the goal line and result
     (touchdown, field goal, turnover, missed field goal, punt, safety, other).
     """
     return drive_rows(spark, root).drop("closest_yards_to_goal", "defense")

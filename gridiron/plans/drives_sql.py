@@ -44,21 +44,29 @@ FROM p LEFT JOIN predicted_points e
  AND e.distance BETWEEN 1 AND 99
 """
 
+# Snaps from scrimmage, and those of them on which the offense keeps its gain.
+SNAPS_SQL = """play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion', 'Fumble Recovery (Opponent)',
+  'Passing Touchdown', 'Rushing Touchdown', 'Pass Interception Return', 'Fumble Recovery (Own)',
+  'Interception Return Touchdown', 'Fumble Return Touchdown', 'Safety', 'Pass', 'Pass Interception')"""
+GAINS_SQL = """play_type IN ('Rush', 'Sack', 'Pass Reception', 'Pass Incompletion', 'Passing Touchdown',
+  'Rushing Touchdown', 'Fumble Recovery (Own)', 'Safety', 'Pass')"""
+
 DRIVE_SUMMARIES_SQL = f"""
 WITH p AS ({CURRENT_PLAYS_SQL}),
 firsts AS (
-  SELECT drive_id, offense, yards_to_goal FROM (
-    SELECT drive_id, offense, yards_to_goal,
-           row_number() OVER (PARTITION BY drive_id ORDER BY play_number, offense, yards_to_goal) AS rk
+  SELECT drive_id, offense, CASE WHEN snap THEN yards_to_goal END AS yards_to_goal FROM (
+    SELECT drive_id, offense, yards_to_goal, coalesce({SNAPS_SQL}, false) AS snap,
+           row_number() OVER (PARTITION BY drive_id
+                              ORDER BY snap DESC, play_number, offense, yards_to_goal) AS rk
     FROM p)
   WHERE rk = 1
 ),
 d AS (
-  SELECT drive_id, min(game_id) AS game_id, min(season) AS season, count(*) AS plays,
-         coalesce(sum(yards_gained), 0) AS yards,
+  SELECT drive_id, min(game_id) AS game_id, min(season) AS season, count(*) FILTER (WHERE {SNAPS_SQL}) AS plays,
+         coalesce(sum(yards_gained) FILTER (WHERE {GAINS_SQL}), 0) AS yards,
          bool_or(play_type IN ('Passing Touchdown', 'Rushing Touchdown')) AS td,
          bool_or(play_type = 'Field Goal Good') AS fg,
-         bool_or(play_type IN ('Pass Interception Return', 'Interception Return Touchdown',
+         bool_or(play_type IN ('Pass Interception', 'Pass Interception Return', 'Interception Return Touchdown',
                                'Fumble Recovery (Opponent)', 'Fumble Return Touchdown')) AS turnover,
          bool_or(play_type = 'Field Goal Missed') AS missed,
          bool_or(play_type IN ('Punt', 'Blocked Punt')) AS punt,

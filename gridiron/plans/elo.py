@@ -1,93 +1,86 @@
 """Elo ratings replayed over every played game in time order.
 
-The replay is sequential by definition - a game's update depends on both
-teams' ratings after all their earlier games - but it need not run in one
-task.  It is solved as a fixed point, in parallel across games:
-
-1. guess every game's rating change (0 to start);
-2. each team's rating before a game is 1500 plus the running sum of its
-   changes in earlier games, in time order (summed per team and year, plus
-   the totals of the team's earlier years, so no task holds a whole team);
-3. recompute every game's change from those pre-game ratings;
-4. repeat until no change moves by more than a tolerance.
-
-After ``d`` rounds every game at dependency depth ``d`` or less is exact,
-and errors shrink quickly beyond that (a rating error moves the next
-change by at most ``K * ln(10) / 1600`` of itself), so a few dozen rounds
-reproduce the sequential replay to floating-point accuracy.  Each round is
-two shuffles over game rows and is written to the shared checkpoint folder,
-so lineage never grows.
+The replay is sequential by definition: a game's update depends on both teams'
+ratings after all their earlier games.  So time is cut into blocks of whole days
+with a bounded number of games.  One task replays a block from the ratings at
+its start and returns one row per team and season; the ratings at its end, one
+number per team, open the next block.  Memory and the work of a task are bounded
+by the block, and the result is exact whatever the schedule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.operators.games import current_played_games
 from gridiron.operators.landing import drop_stage, stage
-from gridiron.operators.series import running_total
 from gridiron.session import fresh_dir
 from gridiron.sources.tables import read_table
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
 HOME_EDGE = 55.0
-TOLERANCE = 1e-9
-MAX_ROUNDS = 500
+# Games replayed by one task (more only if a single day has more).
+BLOCK_GAMES = 50_000
 
 
-def _team_rows(games: DataFrame) -> DataFrame:
-    """Two rows per game (home and away side), in a per-team time order."""
-    side = lambda team, home: F.struct(F.col(team).alias("team"), F.lit(home).alias("is_home"))
-    return games.select("game_id", "start_date", "season",
-                        F.inline(F.array(side("home_team", True), side("away_team", False))))
+def _replay(ratings: dict[str, float], k: float) -> Callable:
+    """Plays one block's games in order, starting from ``ratings``."""
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, seasons = dict(ratings), {}
+        for part in parts:
+            for season, home, away, edge, result in part[["season", "home_team", "away_team", "edge", "result"]].itertuples(index=False):
+                r_home, r_away = now.get(home, START_RATING), now.get(away, START_RATING)
+                change = k * (result - 1 / (1 + 10 ** ((r_away - r_home - edge) / 400)))
+                now[home], now[away] = r_home + change, r_away - change
+                for team in (home, away):
+                    seasons[season, team] = (seasons.get((season, team), (0, 0.0))[0] + 1, now[team])
+        yield pd.DataFrame([(s, t, n, end, now[t]) for (s, t), (n, end) in seasons.items()],
+                           columns=["season", "team", "games", "elo_end", "rating"])
+    return run
 
 
-def elo_replay(spark: SparkSession, root: str, k: float = K_FACTOR,
-               home_edge: float = HOME_EDGE) -> DataFrame:
-    """End-of-season Elo per team, carried across seasons."""
-    g = current_played_games(read_table(spark, root, "games")).select(
+def day_blocks(counts: list[tuple], most: int) -> list[tuple]:
+    """First and last day of each block of consecutive days."""
+    blocks, held = [], 0
+    for day, n in counts:
+        if blocks and held + n <= most:
+            blocks[-1] = (blocks[-1][0], day)
+            held += n
+        else:
+            blocks.append((day, day))
+            held = n
+    return blocks
+
+
+def replay_games(spark: SparkSession, played: DataFrame, k: float = K_FACTOR, home_edge: float = HOME_EDGE,
+                 block_games: int = BLOCK_GAMES) -> DataFrame:
+    """End-of-season Elo per team from current played games."""
+    games = played.select(
         "game_id", "start_date", "season", "home_team", "away_team",
+        F.coalesce(F.to_date("start_date"), F.lit("0001-01-01").cast("date")).alias("day"),
         F.when(F.col("neutral_site"), 0.0).otherwise(home_edge).alias("edge"),
         F.when(F.col("home_points") > F.col("away_points"), 1.0)
          .when(F.col("home_points") < F.col("away_points"), 0.0).otherwise(0.5).alias("result"))
-    work = fresh_dir(spark, "elo")
-    games, games_dir = stage(spark, g, f"{work}/games")
-    sides, sides_dir = stage(spark, _team_rows(games), f"{work}/sides")
-    change = games.select("game_id", F.lit(0.0).alias("change"))
-    staged = []
-    for _ in range(MAX_ROUNDS):
-        signed = sides.join(change, "game_id").select(
-            "game_id", "team", "is_home", "start_date",
-            F.when(F.col("is_home"), F.col("change")).otherwise(-F.col("change")).alias("delta"))
-        before = running_total(signed, ["team"], ["start_date", "game_id"], "delta", "before",
-                               F.year("start_date"), include_current=False)
-        pre = before.select("game_id", "is_home", (F.lit(START_RATING) + F.col("before")).alias("rating"))
-        per_game = pre.groupBy("game_id").agg(
-            F.max(F.when(F.col("is_home"), F.col("rating"))).alias("r_home"),
-            F.max(F.when(~F.col("is_home"), F.col("rating"))).alias("r_away"))
-        expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("r_away") - F.col("r_home") - F.col("edge")) / 400.0))
-        new = games.join(per_game, "game_id").select(
-            "game_id", (F.lit(k) * (F.col("result") - expected)).alias("change"))
-        new, folder = stage(spark, new, f"{work}/round")
-        staged.append(folder)
-        moved = new.join(change, "game_id").agg(
-            F.max(F.abs(new["change"] - change["change"]))).first()[0]
-        change = new
-        if moved is None or moved <= TOLERANCE:
-            break
-    final = sides.join(change, "game_id").select(
-        "season", "team", "is_home", "start_date", "game_id",
-        F.when(F.col("is_home"), F.col("change")).otherwise(-F.col("change")).alias("delta"))
-    upto = running_total(final, ["team"], ["start_date", "game_id"], "delta", "upto",
-                         F.year("start_date"))
-    after = upto.select("season", "team", "start_date", "game_id",
-                        (F.lit(START_RATING) + F.col("upto")).alias("rating"))
-    out = after.groupBy("season", "team").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.max(F.struct("start_date", "game_id", "rating")).getField("rating").alias("elo_end"))
-    result, result_dir = stage(spark, out, f"{work}/result")
-    for folder in [*staged[:-1], games_dir, sides_dir]:
-        drop_stage(spark, folder)
-    return result
+    games, folder = stage(spark, games, fresh_dir(spark, "elo"))
+    counts = [tuple(r) for r in games.groupBy("day").count().orderBy("day").collect()]
+    ratings: dict[str, float] = {}
+    ends: dict[tuple, tuple] = {}
+    for first, last in day_blocks(counts, block_games):
+        block = games.where(F.col("day").between(first, last)).coalesce(1).sortWithinPartitions("start_date", "game_id")
+        for row in block.mapInPandas(_replay(ratings, k), "season bigint, team string, games bigint, elo_end double, rating double").collect():
+            before = ends.get((row["season"], row["team"]), (0, 0.0))[0]
+            ends[row["season"], row["team"]] = (before + row["games"], row["elo_end"])
+            ratings[row["team"]] = row["rating"]
+    drop_stage(spark, folder)
+    return spark.createDataFrame([(*key, *end) for key, end in ends.items()],
+                                 "season bigint, team string, games bigint, elo_end double")
+
+
+def elo_replay(spark: SparkSession, root: str, k: float = K_FACTOR, home_edge: float = HOME_EDGE) -> DataFrame:
+    """End-of-season Elo per team, carried across seasons."""
+    return replay_games(spark, current_played_games(read_table(spark, root, "games")), k, home_edge)

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.operators.games import team_sides
-from gridiron.operators.plays import SCRIMMAGE_PLAY_TYPES
-from gridiron.plans.drives import (DRIVE_POINTS, OFFENSE_TOUCHDOWN_TYPES, current_plays,
-                                   drive_rows)
+from gridiron.plans.drives import (DRIVE_POINTS, OFFENSE_TOUCHDOWN_TYPES, RETURN_PLAY_TYPES,
+                                   SNAP_PLAY_TYPES, current_plays, drive_rows)
 from gridiron.plans.games import margin_ratings, played_games
 
 # Play types on which the offense gives the ball away: interceptions, then
@@ -32,10 +31,6 @@ EXPLOSIVE_RUSH_YARDS = 10
 EXPLOSIVE_PASS_YARDS = 20
 # Fumbles the defense forced, whichever side recovered.
 FUMBLE_TYPES = ("Fumble Recovery (Opponent)", "Fumble Return Touchdown", "Fumble Recovery (Own)")
-# Snaps from scrimmage (the defense faces them when measuring havoc; on
-# fourth down they are attempts to convert): the profile scrimmage types
-# plus untyped passes and interceptions without a return.
-SNAP_PLAY_TYPES = (*SCRIMMAGE_PLAY_TYPES, "Pass", "Pass Interception")
 # Fourth-down alternatives to a snap: punts and field goal attempts.
 PUNT_TYPES = ("Punt", "Blocked Punt")
 FIELD_GOAL_TYPES = ("Field Goal Good", "Field Goal Missed")
@@ -89,7 +84,7 @@ def turnover_margin(spark: SparkSession, root: str) -> DataFrame:
 def explosive_play_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per season, team and side (offense, or defense for what it allowed):
     runs and dropbacks with a known gain, how many were explosive (runs of
-    10+ yards, dropbacks of 20+) and the rates.  One aggregate over both
+    10+ yards, dropbacks of 20+; never a return by the defense) and the rates.  One aggregate over both
     sides of every play."""
     p = current_plays(spark, root).where(F.col("yards_gained").isNotNull())
     rush = F.col("play_type").isin(*RUSH_TYPES)
@@ -97,7 +92,8 @@ def explosive_play_rates(spark: SparkSession, root: str) -> DataFrame:
     p = p.where(rush | dropback).select(
         "season", "offense", "defense", rush.alias("rush"),
         (rush & (F.col("yards_gained") >= EXPLOSIVE_RUSH_YARDS)).alias("big_rush"),
-        (~rush & (F.col("yards_gained") >= EXPLOSIVE_PASS_YARDS)).alias("big_pass"))
+        (~rush & ~F.col("play_type").isin(*RETURN_PLAY_TYPES)
+         & (F.col("yards_gained") >= EXPLOSIVE_PASS_YARDS)).alias("big_pass"))
     t = _both_sides(p, "season", "rush", "big_rush", "big_pass").groupBy(
         "season", "team", "side").agg(
         F.count(F.when(F.col("rush"), 1)).alias("rushes"),

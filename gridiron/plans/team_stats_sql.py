@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the team season statistics."""
 
-from gridiron.plans.drives_sql import DRIVE_SUMMARIES_SQL
+from gridiron.plans.drives_sql import DRIVE_SUMMARIES_SQL, SNAPS_SQL
 from gridiron.plans.landing_sql import CURRENT_PLAYS_SQL
 
 TURNOVER_MARGIN_SQL = f"""
@@ -35,7 +35,9 @@ FROM g GROUP BY season, team
 
 EXPLOSIVE_PLAY_RATES_SQL = f"""
 WITH p AS (
-  SELECT season, offense, defense, play_type IN ('Rush', 'Rushing Touchdown') AS rush, yards_gained
+  SELECT season, offense, defense, play_type IN ('Rush', 'Rushing Touchdown') AS rush,
+         CASE WHEN play_type NOT IN ('Pass Interception Return', 'Interception Return Touchdown',
+                                     'Pass Interception') THEN yards_gained END AS yards_gained
   FROM ({CURRENT_PLAYS_SQL})
   WHERE yards_gained IS NOT NULL
     AND play_type IN ('Rush', 'Rushing Touchdown', 'Pass Reception', 'Pass Incompletion',
@@ -89,7 +91,7 @@ firsts AS (
     SELECT drive_id, season, offense, defense, yards_to_goal,
            row_number() OVER (PARTITION BY drive_id
                               ORDER BY play_number, offense, yards_to_goal, defense) AS rk
-    FROM p)
+    FROM p WHERE {SNAPS_SQL})
   WHERE rk = 1
 ),
 d AS (

@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 
 from gridiron.plans import elo, games
@@ -21,7 +24,7 @@ def sequential_elo(rows, k=elo.K_FACTOR, edge=elo.HOME_EDGE):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_fixed_point_equals_sequential_replay(spark, request, which):
+def test_replay_equals_sequential_replay(spark, request, which):
     root = request.getfixturevalue(which)
     played = games.played_games(spark, root).collect()
     want = sequential_elo(played)
@@ -30,3 +33,19 @@ def test_fixed_point_equals_sequential_replay(spark, request, which):
     for key, (n, r) in want.items():
         assert got[key][0] == n
         assert abs(got[key][1] - r) < 1e-6
+
+
+def test_busy_team_over_many_blocks(spark):
+    """9,000 games made up for the test; one team plays in a fifth of them."""
+    rng = random.Random(1)
+    rows = []
+    for i in range(9_000):
+        home, away = rng.sample(range(1, 200), 2)
+        rows.append((i, dt.datetime(2014, 1, 1) + dt.timedelta(hours=7 * i), 2014 + i // 1000, f"t{0 if i % 5 == 0 else home}",
+                     f"t{away}", i % 9 == 0, rng.randrange(50), rng.randrange(50)))
+    played = spark.createDataFrame(rows, "game_id bigint, start_date timestamp, season bigint, home_team string, away_team string, "
+                                         "neutral_site boolean, home_points bigint, away_points bigint")
+    want = sequential_elo(played.collect())
+    got = {(r.season, r.team): (r.games, r.elo_end) for r in elo.replay_games(spark, played, block_games=2_000).collect()}
+    assert set(got) == set(want)
+    assert all(got[k][0] == n and abs(got[k][1] - r) < 1e-6 for k, (n, r) in want.items())
