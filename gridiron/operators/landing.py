@@ -18,10 +18,6 @@ from pyspark.sql.types import StructType
 from gridiron.session import shared_dir
 from gridiron.sources.tables import require_columns
 
-# Distinct partition values an upsert may list on the driver to prune the
-# stored table; a batch touching more partitions merges against the whole store.
-MAX_PRUNED_PARTITIONS = 10_000
-
 
 def latest_landing(df: DataFrame, key: str | Sequence[str], order: str = "landed_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
@@ -37,9 +33,12 @@ def latest_landing(df: DataFrame, key: str | Sequence[str], order: str = "landed
               .drop("_landing_rank"))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats (equal in every column, nulls equal) collapse to one row."""
-    return df.dropDuplicates()
+def distinct_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of those equal in ``keys``, which are exact repeats of each other.
+
+    Only the keys and the columns that are used later are shuffled.
+    """
+    return df.dropDuplicates(list(keys))
 
 
 def store_path(spark: SparkSession, root: str, name: str) -> str:
@@ -113,35 +112,19 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence
     A record's partition values must not change between its landings (plays
     and games keep their season, season type and week).  Rerunning the same
     batch, or rerunning after a failed write, yields the same table: a
-    failed job leaves the stored partitions as they were.  Without
-    ``partition_by`` the store is small by construction (one row per key of
-    a bounded key set); it is staged as a written table in the shared folder
-    and rewritten whole.
+    failed job leaves the stored partitions as they were.
     """
     keys = [key] if isinstance(key, str) else list(key)
     require_columns(batch, [*keys, *partition_by, order], "landed batch")
     names = schema.fieldNames()
     incoming = latest_landing(batch.select(*names), keys, order)
     stored = read_store(spark, path, schema)
-    if stored is not None and partition_by:
-        parts = batch.select(*partition_by).distinct()
-        # The partition list is metadata-sized (bounded by the number of
-        # partitions, not rows); listing it lets the scan prune statically.
-        listed = parts.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-        if len(listed) <= MAX_PRUNED_PARTITIONS:
-            wanted = [F.struct(*[F.lit(row[c]).cast(schema[c].dataType).alias(c) for c in partition_by])
-                      for row in listed]
-            stored = stored.where(F.struct(*partition_by).isin(*wanted)) if wanted else None
-        else:
-            stored = stored.join(parts, list(partition_by), "left_semi")
     if stored is not None:
+        parts = batch.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
+        touched = [stored[c].eqNullSafe(parts[f"_{c}"]) for c in partition_by]
+        stored = stored.join(parts, touched, "left_semi")
         incoming = latest_landing(stored.unionByName(incoming), keys, order)
-    if partition_by:
-        # Dynamic overwrite stages the new files and swaps partitions in at
-        # job commit, after every task has finished reading the old ones.
-        write_partitions(incoming, path, partition_by)
-    else:
-        merged, folder = stage(spark, incoming, path)
-        merged.write.mode("overwrite").parquet(path)
-        drop_stage(spark, folder)
+    # Dynamic overwrite stages the new files and swaps partitions in at
+    # job commit, after every task has finished reading the old ones.
+    write_partitions(incoming, path, partition_by)
     return spark.read.schema(schema).parquet(path).select(*names)

@@ -88,19 +88,18 @@ def player_recruits(spark: SparkSession, root: str, year: int = 2019,
                  state_province=state, committed_to=team)
 
 
-def game_win_probability(spark: SparkSession, root: str, game_id: int | None = None,
+def game_win_probability(spark: SparkSession, root: str, game_id: int,
                          adjust_for_spread: bool = False) -> DataFrame:
-    """Per-play win probability of one game, plain or adjusted for the spread.
-
-    Without a ``game_id`` the first game of the table (smallest id) is used;
-    it is found by an aggregate joined back, not collected to the driver.
-    """
+    """Per-play win probability of one game, plain or adjusted for the spread."""
     wp = read_table(spark, root, "win_probability", ["game_id", "adjust_for_spread"])
-    rows = wp.where(F.col("adjust_for_spread") == F.lit(bool(adjust_for_spread)))
-    if game_id is not None:
-        return rows.where(F.col("game_id") == F.lit(game_id))
-    first = wp.agg(F.min("game_id").alias("game_id"))
-    return rows.join(F.broadcast(first), "game_id", "left_semi")
+    return wp.where((F.col("adjust_for_spread") == F.lit(bool(adjust_for_spread)))
+                    & (F.col("game_id") == F.lit(game_id)))
+
+
+def first_game_win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Per-play win probability of the table's first game (the smallest id)."""
+    first = read_table(spark, root, "win_probability").agg(F.min("game_id")).first()[0]
+    return game_win_probability(spark, root, first)
 
 
 def player_usage_flat(spark: SparkSession, root: str, year: int = 2019,

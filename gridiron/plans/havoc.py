@@ -10,7 +10,7 @@ from gridiron.operators.nested import explode_section
 from gridiron.plans.datasets import box_scores
 from gridiron.sources.tables import read_table
 
-# Fewest defense-games a season needs before a correlation is reported.
+# Fewest defense-games from which a season's correlation is reported; it is null before.
 MIN_GAMES = 3
 
 
@@ -35,6 +35,6 @@ def havoc_vs_success(spark: SparkSession, root: str) -> DataFrame:
         F.avg("allowed_success").alias("mean_allowed_success"),
         F.corr("havoc", "allowed_success").alias("r"),
         F.var_pop("havoc").alias("vx"), F.var_pop("allowed_success").alias("vy"))
-    return agg.where(F.col("games") >= MIN_GAMES).select(
+    return agg.select(
         "season", "games", "mean_havoc", "mean_allowed_success",
-        F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("r")).alias("pearson"))
+        F.when((F.col("games") >= MIN_GAMES) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("r")).alias("pearson"))

@@ -12,7 +12,7 @@ j AS (SELECT a.*, h.havoc FROM allowed a JOIN havoc h USING (game_id, defense)
       WHERE h.havoc IS NOT NULL)
 SELECT season, count(*) AS games, avg(havoc) AS mean_havoc,
        avg(allowed_success) AS mean_allowed_success,
-       CASE WHEN var_pop(havoc) > 0 AND var_pop(allowed_success) > 0
+       CASE WHEN count(*) >= 3 AND var_pop(havoc) > 0 AND var_pop(allowed_success) > 0
             THEN corr(havoc, allowed_success) END AS pearson
-FROM j GROUP BY season HAVING count(*) >= 3
+FROM j GROUP BY season
 """

@@ -13,10 +13,15 @@ from gridiron.sources.tables import read_table
 
 BOX_YARD_CATEGORIES = ("passing", "rushing", "receiving")
 
+# Columns in which only exact repeats are equal.
+PLAY_STATS_KEY = ("play_id", "stat_type")
+GAME_STATS_KEY = ("game_id", "team_id", "category", "stat_type", "athlete_id", "athlete_name")
+USAGE_KEY = ("season", "player_id", "exclude_garbage_time")
+
 
 def player_season_play_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per athlete, season and stat type: plays credited, yards and games."""
-    stats = distinct_rows(read_table(spark, root, "player_play_stats")).where(
+    stats = distinct_rows(read_table(spark, root, "player_play_stats"), PLAY_STATS_KEY).where(
         F.col("athlete_id").isNotNull())
     return stats.groupBy("season", "athlete_id", "stat_type").agg(
         F.min("athlete_name").alias("athlete_name"),
@@ -30,7 +35,7 @@ def player_explosive_plays(spark: SparkSession, root: str) -> DataFrame:
     catches with known yards, explosive ones (runs of 10+ yards, catches of
     20+, the team thresholds) and their rates.  Exact repeats count once;
     team rows (no athlete id) are left out."""
-    stats = distinct_rows(read_table(spark, root, "player_play_stats")).where(
+    stats = distinct_rows(read_table(spark, root, "player_play_stats"), PLAY_STATS_KEY).where(
         F.col("athlete_id").isNotNull() & F.col("stat").isNotNull()
         & F.col("stat_type").isin("Rush", "Reception"))
     rush = F.col("stat_type") == "Rush"
@@ -73,25 +78,23 @@ def parse_player_game_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _box_lines(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_rows(read_table(spark, root, "player_game_stats")).where(
+    return distinct_rows(read_table(spark, root, "player_game_stats"), GAME_STATS_KEY).where(
         F.col("athlete_id").isNotNull())
 
 
 def player_season_box_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Season passing, rushing and receiving yards and touchdowns per athlete."""
+    """Season passing, rushing and receiving yards and touchdowns of every
+    athlete with a box-score line; 0 where there are none."""
     lines = _box_lines(spark, root)
     n = parse_whole("stat")
     in_cats = F.col("category").isin(*BOX_YARD_CATEGORIES)
     yards = {c: F.sum(F.when((F.col("category") == c) & (F.col("stat_type") == "YDS"), n))
              for c in BOX_YARD_CATEGORIES}
     tds = F.sum(F.when(in_cats & (F.col("stat_type") == "TD"), n))
-    counted = F.max(F.when(in_cats & F.col("stat_type").isin("YDS", "TD") & n.isNotNull(), 1))
-    out = lines.groupBy("season", "athlete_id").agg(
+    return lines.groupBy("season", "athlete_id").agg(
         *[F.coalesce(v, F.lit(0)).cast("bigint").alias(f"{c}_yards") for c, v in yards.items()],
         F.coalesce(tds, F.lit(0)).cast("bigint").alias("touchdowns"),
-        F.countDistinct("game_id").alias("games"),
-        counted.alias("_counted"))
-    return out.where(F.col("_counted") == 1).drop("_counted")
+        F.countDistinct("game_id").alias("games"))
 
 
 def rushing_yards_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +104,7 @@ def rushing_yards_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         & F.trim(F.col("stat")).rlike(INTEGER_PATTERN))
     box_yards = box.groupBy("game_id", "athlete_id").agg(
         F.sum(parse_whole("stat")).cast("bigint").alias("box_yards"))
-    plays = distinct_rows(read_table(spark, root, "player_play_stats")).where(
+    plays = distinct_rows(read_table(spark, root, "player_play_stats"), PLAY_STATS_KEY).where(
         F.col("athlete_id").isNotNull() & (F.col("stat_type") == "Rush"))
     play_yards = plays.groupBy("game_id", "athlete_id").agg(
         F.sum("stat").cast("bigint").alias("play_yards"),
@@ -112,7 +115,7 @@ def rushing_yards_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _usage(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_rows(read_table(spark, root, "player_usage", ["usage"]))
+    return distinct_rows(read_table(spark, root, "player_usage", ["usage"]), USAGE_KEY)
 
 
 def usage_leaders(spark: SparkSession, root: str, k: int = 5,

@@ -53,9 +53,9 @@ s AS (
          coalesce(sum(n) FILTER (WHERE category = 'passing' AND stat_type = 'YDS'), 0)::BIGINT AS passing_yards,
          coalesce(sum(n) FILTER (WHERE category = 'rushing' AND stat_type = 'YDS'), 0)::BIGINT AS rushing_yards,
          coalesce(sum(n) FILTER (WHERE category = 'receiving' AND stat_type = 'YDS'), 0)::BIGINT AS receiving_yards,
-         coalesce(sum(n) FILTER (WHERE stat_type = 'TD'), 0)::BIGINT AS touchdowns
+         coalesce(sum(n) FILTER (WHERE stat_type = 'TD' AND category IN ('passing', 'rushing', 'receiving')),
+                  0)::BIGINT AS touchdowns
   FROM v
-  WHERE category IN ('passing', 'rushing', 'receiving') AND stat_type IN ('YDS', 'TD') AND n IS NOT NULL
   GROUP BY season, athlete_id
 )
 SELECT s.season, s.athlete_id, passing_yards, rushing_yards, receiving_yards, touchdowns, g.games

@@ -4,16 +4,13 @@
   which keeps exact coupon lists for small sets and a fixed register array
   beyond them;
 * PPA quantiles per offense: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy offenses: Misra-Gries summaries built per partition on Arrow
-  batches, merged by summing counters.
+* heavy offenses: DataSketches frequent items (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +25,19 @@ PPA_QUANTILES = (0.25, 0.5, 0.75, 0.9)
 QUANTILE_ACCURACY = 10_000
 # Largest absolute error of a heavy-hitter count, as a share of all rows.
 HEAVY_COUNT_ERROR = 0.001
+# Error of a frequent-items count, as a share of all rows, times the items tracked.
+SKETCH_ERROR = 4.7
 
 
 def approx_distinct_athletes(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct athletes and exact distinct plays per team and season."""
     s = read_table(spark, root, "player_play_stats", ["athlete_id", "play_id"])
-    return s.groupBy("season", "team").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("athlete_id", DISTINCT_LG_K)).alias("athletes"),
-        F.countDistinct("play_id").alias("plays"))
+    key = ["season", "team"]
+    athletes = s.groupBy(*key).agg(F.hll_sketch_estimate(F.hll_sketch_agg("athlete_id", DISTINCT_LG_K)).alias("athletes"))
+    # Apart from the sketches, which would else be kept for every play.
+    plays = s.groupBy(*key).agg(F.countDistinct("play_id").alias("plays"))
+    return athletes.join(plays, [athletes[k].eqNullSafe(plays[k]) for k in key]).select(
+        *[athletes[k] for k in key], "athletes", "plays")
 
 
 def approx_ppa_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -48,46 +50,18 @@ def approx_ppa_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                      for i, x in enumerate(PPA_QUANTILES)])
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], column: str, counters: int) -> Iterator[pd.DataFrame]:
-    """Weighted Misra-Gries summary of one partition with at most ``counters`` keys.
-
-    The partition's row count is emitted as one extra row flagged
-    ``is_total``.  Each Arrow batch is counted with pandas, added to the summary, and when
-    more than ``counters`` keys remain, the (counters+1)-th largest count is
-    subtracted from every key and non-positive keys are dropped.  Every
-    estimate undercounts its key by at most (partition rows) / (counters+1).
-    """
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        counts = pdf[column].dropna().value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({column: summary.index.astype(str), "count": summary.to_numpy(dtype="int64"),
-                        "is_total": False})
-    total = pd.DataFrame({column: [None], "count": [rows], "is_total": [True]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
 def approx_heavy_offenses(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Offenses carrying at least ``share`` of all plays, from one bounded pass.
 
-    Per-partition summaries hold at most ``k`` counters; summing them keeps
-    the error below ``total / (k + 1)``.  With ``1 / (k + 1)`` at most
-    ``min(share / 10, 0.001)``, every offense at or above ``share`` is kept
-    and none below ``0.9 * share`` is reported.
+    A frequent-items sketch tracks a bounded number of offenses; its counts are
+    off by a small share of the total at most, so every offense at or above
+    ``share`` is kept and none below ``0.9 * share`` is reported.
     """
     eps = min(share / 10.0, HEAVY_COUNT_ERROR)
-    k = math.ceil(1.0 / eps)
-    plays = read_table(spark, root, "plays", ["offense"]).select("offense")
-    summaries = plays.mapInPandas(lambda it: misra_gries(it, "offense", k),
-                                  "offense string, count bigint, is_total boolean")
-    est = summaries.where(~F.col("is_total")).groupBy("offense").agg(
-        F.sum("count").alias("est_plays"))
-    # The row total is one number, counted from Parquet footers without a scan.
-    total = plays.count()
-    return est.where(F.col("est_plays") >= F.lit((share - eps) * total)).select(
-        F.col("offense").alias("team"), F.col("est_plays").cast("bigint"))
+    tracked = math.ceil(SKETCH_ERROR / eps)
+    plays = read_table(spark, root, "plays", ["offense"])
+    top = plays.agg(F.count(F.lit(1)).alias("total"),
+                    F.expr(f"approx_top_k(offense, {math.ceil(2 / share)}, {tracked})").alias("top"))
+    return top.select("total", F.inline("top")).where(
+        F.col("item").isNotNull() & (F.col("count") >= F.lit(share - eps) * F.col("total"))).select(
+        F.col("item").alias("team"), F.col("count").cast("bigint").alias("est_plays"))

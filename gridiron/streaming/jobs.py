@@ -10,15 +10,11 @@ count anything.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridiron.operators.landing import upsert
+from gridiron.operators.landing import latest_landing, upsert, write_partitions
 from gridiron.operators.plays import label_flags
 from gridiron.sources.tables import PLAYS_DDL, schema_of
 
@@ -72,8 +68,6 @@ def current_plays_stream(plays: DataFrame, store: str, checkpoint: str,
 LIVE_WP_KEY = ("game_id", "adjust_for_spread")
 LIVE_WP_FIELDS = ("play_id", "home", "away", "home_score", "away_score", "time_remaining",
                   "home_win_prob")
-# Module-level layouts stay DDL text: this module is also imported on
-# executors (for the stateful step), where no session exists to parse them.
 LIVE_WP_DDL = (
     "game_id bigint, adjust_for_spread boolean, play_id bigint, play_number bigint, home string, "
     "away string, home_score bigint, away_score bigint, time_remaining bigint, "
@@ -86,8 +80,9 @@ def live_win_probability_stream(wp: DataFrame, store: str, checkpoint: str,
 
     A streaming aggregate keeps, per (game, variant), the row with the
     greatest play number (``max`` over a struct led by play_number) and the
-    number of rows seen; its state lives in the checkpoint.  Updated groups
-    are upserted into ``store`` each batch.
+    number of rows seen; its state lives in the checkpoint.  Each batch writes
+    only its updated groups, as a partition of its own: a failed write leaves
+    the earlier ones as they are, and a repeated batch replaces itself.
     """
     latest = F.max(F.struct("play_number", *LIVE_WP_FIELDS)).alias("latest")
     agg = wp.groupBy(*LIVE_WP_KEY).agg(latest, F.count(F.lit(1)).alias("plays_seen"))
@@ -96,75 +91,46 @@ def live_win_probability_stream(wp: DataFrame, store: str, checkpoint: str,
         rows = batch.select(*LIVE_WP_KEY, "latest.play_id", "latest.play_number",
                             *[f"latest.{c}" for c in LIVE_WP_FIELDS if c != "play_id"],
                             "plays_seen", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        upsert(batch.sparkSession, rows, store, list(LIVE_WP_KEY), [], schema_of(LIVE_WP_DDL),
-               order="batch_id")
+        write_partitions(rows, store, ["batch_id"])
 
     return _start(agg, checkpoint, merge, available_now, output_mode="update", stateful=True)
 
 
 def read_live_win_probability(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(schema_of(LIVE_WP_DDL)).parquet(store).select(
+    """The newest version of each game and variant."""
+    versions = spark.read.schema(schema_of(LIVE_WP_DDL)).parquet(store)
+    return latest_landing(versions, LIVE_WP_KEY, "batch_id").select(
         "game_id", "adjust_for_spread", "play_id", "play_number", "home", "away", "home_score",
         "away_score", "time_remaining", "home_win_prob", "plays_seen")
 
 
-_VERSION_STATE = "landed_at_us bigint, offense string, counted boolean, success int"
-_DELTA_SCHEMA = "team string, d_plays bigint, d_successes bigint"
-
-
-def _apply_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per play_id: keep the latest landing seen so far and emit the change it
-    makes to its offense's counts (remove the old version, add the new)."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    newest = pdf.loc[pdf["landed_at_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(newest["landed_at_us"]) <= int(old[0]):
-        return
-    deltas = []
-    if old is not None and old[2]:
-        deltas.append((old[1], -1, -int(old[3])))
-    if bool(newest["counted"]):
-        deltas.append((newest["offense"], 1, int(newest["success"])))
-    state.update((int(newest["landed_at_us"]), newest["offense"], bool(newest["counted"]),
-                  int(newest["success"])))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["team", "d_plays", "d_successes"])
-
-
-OFFENSE_SUCCESS_DDL = "team string, plays bigint, successes bigint, batch_id bigint"
-
-
 def offense_success_stream(plays: DataFrame, store: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Offensive success counts per team kept current while plays stream in.
 
-    Plays are labelled row by row; a stateful step keyed by play_id keeps
-    only the latest landing and turns each accepted landing into count
-    changes (a correction retracts the old version); a streaming sum then
-    folds the changes into per-team totals, upserted into ``store``.
+    Each batch is upserted into the current plays under ``store``; then the
+    weeks it touched are counted anew from those plays, and their counts are
+    replaced.  A batch that is repeated after a failure gives the same plays
+    and the same counts.
     """
-    flagged = label_flags(plays).select(
-        "play_id", "offense", "counted", "success",
-        (F.unix_micros(F.col("landed_at"))).alias("landed_at_us"))
-    deltas = flagged.groupBy("play_id").applyInPandasWithState(
-        _apply_versions, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    totals = deltas.groupBy("team").agg(F.sum("d_plays").alias("plays"),
-                                        F.sum("d_successes").alias("successes"))
+    schema = schema_of(PLAYS_DDL)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("team", "plays", "successes",
-                            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        upsert(batch.sparkSession, rows, store, "team", [], schema_of(OFFENSE_SUCCESS_DDL),
-               order="batch_id")
+        current = upsert(batch.sparkSession, batch, f"{store}/plays", "play_id", PLAYS_PARTITIONS, schema)
+        weeks = batch.select(*PLAYS_PARTITIONS).distinct()
+        touched = label_flags(current.join(weeks, list(PLAYS_PARTITIONS), "left_semi"))
+        counts = touched.groupBy(*PLAYS_PARTITIONS, F.col("offense").alias("team")).agg(
+            F.count(F.when(F.col("counted"), 1)).alias("plays"),
+            F.coalesce(F.sum(F.when(F.col("counted"), F.col("success"))), F.lit(0)).cast("bigint").alias("successes"))
+        write_partitions(counts, f"{store}/counts", PLAYS_PARTITIONS)
 
-    return _start(totals, checkpoint, merge, available_now, output_mode="update", stateful=True)
+    return _start(plays, checkpoint, merge, available_now)
 
 
 def read_offense_success(spark: SparkSession, store: str) -> DataFrame:
-    t = spark.read.parquet(store)
-    return t.where(F.col("plays") > 0).select(
-        "team", F.col("plays").cast("bigint"), F.col("successes").cast("bigint"),
-        (F.col("successes") / F.col("plays")).alias("success_rate"))
+    t = spark.read.parquet(f"{store}/counts").groupBy("team").agg(
+        F.sum("plays").alias("plays"), F.sum("successes").alias("successes"))
+    return t.where(F.col("plays") > 0).withColumn("success_rate", F.col("successes") / F.col("plays"))
 
 
 def watermarked_play_counts(plays: DataFrame, watermark: str = DEFAULT_WATERMARK,
@@ -173,10 +139,12 @@ def watermarked_play_counts(plays: DataFrame, watermark: str = DEFAULT_WATERMARK
 
     Rows without a wall-clock time cannot be placed in event time and are
     left out; a landing whose time is older than the watermark (the latest
-    event time seen minus ``watermark``) is dropped.  Windows are emitted
+    event time seen minus ``watermark``) is dropped.  A play that lands again
+    within the watermark, as a repeat or corrected, counts once.  Windows are emitted
     once the watermark passes their end.
     """
     timed = plays.where(F.col("wallclock").isNotNull()).withWatermark("wallclock", watermark)
+    timed = timed.dropDuplicatesWithinWatermark(["play_id"])
     counts = timed.groupBy("game_id", "period", F.window("wallclock", window).alias("w")).agg(
         F.count(F.lit(1)).alias("plays"))
     return counts.select("game_id", "period", F.col("w.start").alias("window_start"),

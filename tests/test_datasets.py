@@ -14,7 +14,7 @@ CASES = [
     (D.game_info, S.GAME_INFO_SQL),
     (D.team_recruiting_classes, S.TEAM_RECRUITING_CLASSES_SQL),
     (D.player_recruits, S.PLAYER_RECRUITS_SQL),
-    (D.game_win_probability, S.GAME_WIN_PROBABILITY_SQL),
+    (D.first_game_win_probability, S.GAME_WIN_PROBABILITY_SQL),
     (D.player_usage_flat, S.PLAYER_USAGE_FLAT_SQL),
     (D.player_play_stats_for_game, S.PLAYER_PLAY_STATS_FOR_GAME_SQL),
     (D.season_player_play_stats, S.SEASON_PLAYER_PLAY_STATS_SQL),

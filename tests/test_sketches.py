@@ -53,18 +53,6 @@ def test_heavy_offenses_bounds(spark, sf001, share):
         assert abs(est - counts[team]) <= 0.001 * total
 
 
-def test_misra_gries_undercounts_within_bound():
-    data = ["a"] * 50 + ["b"] * 30 + [str(i) for i in range(100)]
-    batches = [pd.DataFrame({"x": data[i:i + 17]}) for i in range(0, len(data), 17)]
-    out = next(sketches.misra_gries(iter(batches), "x", 9))
-    est = dict(zip(out[~out.is_total].x, out[~out.is_total]["count"]))
-    n = len(data)
-    assert out[out.is_total]["count"].iloc[0] == n
-    assert 50 - n / 10 <= est.get("a", 0) <= 50
-    assert 30 - n / 10 <= est.get("b", 0) <= 30
-    assert len(est) <= 9
-
-
 def test_opponent_adjustment_solves_the_ridge_problem(spark, sf001):
     """Check the first-order conditions of the penalised least-squares problem."""
     from gridiron.operators import plays as P
