@@ -65,3 +65,20 @@ SELECT p.season, p.season_type, p.week, p.rows, p.plays,
        p.rows - v.distinct_count AS exact_repeats, v.resent_plays, p.late_rows, p.null_wallclock
 FROM per_week p JOIN versions v USING (season, season_type, week)
 """
+
+MISSING_GAME_DATASETS_SQL = """
+WITH g AS (SELECT * FROM games QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY landed_at DESC) = 1),
+m AS (
+  SELECT game_id, 'betting_lines' AS name FROM g ANTI JOIN betting_lines USING (game_id)
+  UNION ALL SELECT game_id, 'box_scores' FROM g ANTI JOIN box_scores USING (game_id)
+  UNION ALL SELECT game_id, 'player_game_stats' FROM g ANTI JOIN player_game_stats USING (game_id)
+  UNION ALL SELECT game_id, 'player_play_stats' FROM g ANTI JOIN player_play_stats USING (game_id)
+  UNION ALL SELECT game_id, 'plays' FROM g ANTI JOIN plays USING (game_id)
+  UNION ALL SELECT game_id, 'win_probability' FROM g ANTI JOIN win_probability USING (game_id)
+)
+SELECT game_id, any_value(season) AS season, any_value(season_type) AS season_type, any_value(week) AS week,
+       list(name ORDER BY name) AS missing
+FROM g JOIN m USING (game_id) WHERE completed GROUP BY game_id
+"""
+
+EXPORT_PLAYS_JSON_SQL = "SELECT * FROM plays"

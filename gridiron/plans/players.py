@@ -191,3 +191,31 @@ def player_usage_vs_box(spark: SparkSession, root: str) -> DataFrame:
                     F.try_divide(F.col("touches").cast("double"), F.col("team_touches"))
                     .alias("touch_share"),
                     "games"))
+
+
+def returning_production(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a team's usage in the season before that came from players who are back.
+
+    Each usage row counts towards its own season and, with its usage, towards
+    the next one; a player with both in a season is back.  That takes one scan
+    and no join.
+    """
+    fields = ("overall", "pass", "rush")
+    usage = _usage(spark, root).where(~F.col("exclude_garbage_time"))
+    none = [F.lit(None).cast("double").alias(f) for f in fields]
+    before = [F.col(f"usage.{f}").alias(f) for f in fields]
+    seasons = F.array(F.struct(F.col("season"), F.lit(True).alias("here"), *none),
+                      F.struct((F.col("season") + 1).alias("season"), F.lit(False).alias("here"), *before))
+    players = usage.select("team", "player_id", F.inline(seasons)).groupBy("season", "team", "player_id").agg(
+        F.max("here").alias("here"), F.min("here").alias("only_here"), *[F.sum(f).alias(f) for f in fields])
+    back = F.col("here") & ~F.col("only_here")
+
+    def share(field: str) -> F.Column:
+        total = F.sum(field)
+        return F.when(total != 0, F.coalesce(F.sum(F.when(back, F.col(field))), F.lit(0.0)) / total)
+
+    teams = players.groupBy("season", "team").agg(
+        F.count(F.when(~F.col("only_here"), 1)).alias("players_before"), F.count(F.when(back, 1)).alias("players_back"),
+        F.max("here").alias("plays_on"), *[share(f).alias(f"returning_{name}")
+                                           for f, name in zip(fields, ("usage", "pass", "rush"))])
+    return teams.where("plays_on and players_before > 0").drop("plays_on")

@@ -172,3 +172,15 @@ SELECT p.season, p.team, p.player_id, u.name, u.position, u.overall_usage, u.rus
        p.games
 FROM p JOIN t USING (season, team) JOIN u USING (season, player_id)
 """
+
+RETURNING_PRODUCTION_SQL = """
+WITH u AS (SELECT DISTINCT season, team, player_id, usage FROM player_usage WHERE NOT exclude_garbage_time),
+b AS (SELECT p.season + 1 AS season, p.team, p.player_id, p.usage, n.player_id IS NOT NULL AS back
+      FROM u p LEFT JOIN u n ON n.season = p.season + 1 AND n.team = p.team AND n.player_id = p.player_id)
+SELECT season, team, count(*) AS players_before, count(*) FILTER (WHERE back) AS players_back,
+       coalesce(sum(usage.overall) FILTER (WHERE back), 0) / nullif(sum(usage.overall), 0) AS returning_usage,
+       coalesce(sum(usage.pass) FILTER (WHERE back), 0) / nullif(sum(usage.pass), 0) AS returning_pass,
+       coalesce(sum(usage.rush) FILTER (WHERE back), 0) / nullif(sum(usage.rush), 0) AS returning_rush
+FROM b SEMI JOIN u USING (season, team)
+GROUP BY season, team
+"""

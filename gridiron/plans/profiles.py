@@ -113,30 +113,25 @@ def conference_success_ranks(spark: SparkSession, root: str) -> DataFrame:
 def weekly_cumulative_success(spark: SparkSession, root: str) -> DataFrame:
     """Season-to-date offensive success rate and rank for every team after each week.
 
-    Plays collapse to one row per (season, week, offense) first; the grid of
-    (week, team) rows - a team keeps a row in weeks it did not play - is built
-    from those aggregates, so the running sums and ranks never touch play rows.
+    One scan of the plays gives a row per (season, week, offense).  A team's row
+    holds until its next one: it is repeated for the weeks of the season between
+    the two, so a team keeps a row in weeks it did not play.
     """
     labelled = P.label_plays(_plays(spark, root).where(F.col("season_type") == "regular"))
     weekly = labelled.groupBy("season", "week", F.col("offense").alias("team")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("success").alias("s"))
-    weeks = weekly.select("season", "week").distinct()
-    first = weekly.groupBy("season", "team").agg(F.min("week").alias("first_week"))
-    # (season, week) pairs are bounded by the calendar (about 16 weeks a
-    # season), so the week list is broadcast rather than shuffled on the
-    # handful of season keys.
-    grid = (first.join(F.broadcast(weeks), "season")
-            .where(F.col("week") >= F.col("first_week"))
-            .select("season", "week", "team"))
-    filled = grid.join(weekly, ["season", "week", "team"], "left").fillna(0, ["n", "s"])
-    run = Window.partitionBy("season", "team").orderBy("week").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cum = filled.select(
+    own = Window.partitionBy("season", "team").orderBy("week")
+    run = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = weekly.select(
         "season", "week", "team",
-        F.sum("n").over(run).alias("plays_to_date"),
+        F.collect_set("week").over(Window.partitionBy("season")).alias("weeks"),
+        F.lead("week").over(own).alias("next_week"),
+        F.sum("n").over(run).cast("bigint").alias("plays_to_date"),
         (F.sum("s").over(run) / F.sum("n").over(run)).alias("success_to_date"))
-    return cum.select("season", "week", "team", F.col("plays_to_date").cast("bigint"),
-                      "success_to_date",
+    held = F.filter("weeks", lambda w: (w >= F.col("week"))
+                    & (F.col("next_week").isNull() | (w < F.col("next_week"))))
+    cum = to_date.select("season", F.explode(held).alias("week"), "team", "plays_to_date", "success_to_date")
+    return cum.select("season", "week", "team", "plays_to_date", "success_to_date",
                       percentile_rank("success_to_date", ["season", "week"]).alias("rank_to_date"))
 
 

@@ -104,3 +104,15 @@ SELECT season, count(*) AS teams,
             THEN corr(recruiting, win_share) END AS pearson
 FROM both_ GROUP BY season HAVING count(*) >= 3
 """
+
+RECRUIT_OUTCOMES_SQL = r"""
+WITH l AS (SELECT * FROM recruits
+           QUALIFY row_number() OVER (PARTITION BY recruit_id ORDER BY rating DESC NULLS LAST) = 1),
+c AS (SELECT athlete_id, count(DISTINCT game_id) AS games,
+             coalesce(sum(CASE WHEN regexp_full_match(trim(stat), '[+-]?[0-9]+') THEN CAST(trim(stat) AS BIGINT) END)
+                      FILTER (WHERE stat_type = 'YDS' AND category IN ('passing', 'rushing', 'receiving')), 0) AS yards
+      FROM (SELECT DISTINCT * FROM player_game_stats) WHERE athlete_id IS NOT NULL GROUP BY athlete_id)
+SELECT year, stars, count(*) AS recruits, count(games) AS played, avg(games) AS mean_games, avg(yards) AS mean_yards
+FROM l LEFT JOIN c USING (athlete_id)
+GROUP BY year, stars
+"""

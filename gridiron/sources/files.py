@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridiron.operators.landing import write_partitions
@@ -42,3 +43,24 @@ def read_batches(spark: SparkSession, paths: Sequence[str], schema: StructType)
     """Stack Parquet batches whose columns drift (missing or reordered columns)
     in one multi-path scan, matched by name against the declared schema."""
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+# Timestamps in JSON keep their microseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_json_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = WEEKLY_PARTITIONS) -> None:
+    """Persist ``df`` as JSON lines for other tools, in a folder for each value of
+    ``partition_by``, replacing an earlier copy.
+
+    The records repeat the folder's values, since a folder name can't tell an
+    empty text from null.
+    """
+    folders = {f"by_{c}": F.col(c) for c in partition_by}
+    (df.withColumns(folders).hint("rebalance", *folders).write.mode("overwrite").options(**JSON_OPTIONS)
+       .partitionBy(*folders).json(path))
+
+
+def read_json_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a dataset of :func:`write_json_dataset` back with its declared schema."""
+    return spark.read.schema(schema).options(**JSON_OPTIONS, recursiveFileLookup=True).json(path)

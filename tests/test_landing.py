@@ -92,3 +92,12 @@ def test_split_valid_partitions_rows(spark, odd):
 def test_landing_quality_report(spark, request, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(L.landing_quality_report(spark, root), root, S.LANDING_QUALITY_REPORT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(L.missing_game_datasets, S.MISSING_GAME_DATASETS_SQL),
+                                     (L.export_plays_json, S.EXPORT_PLAYS_JSON_SQL)])
+def test_missing_datasets_and_json_export(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    for _ in range(2):  # a rerun gives the same rows
+        assert_matches_sql(job(spark, root), root, sql)

@@ -13,6 +13,7 @@ CASES = [
     (players.usage_leaders, S.USAGE_LEADERS_SQL),
     (players.usage_garbage_time_delta, S.USAGE_GARBAGE_TIME_DELTA_SQL),
     (players.player_usage_vs_box, S.PLAYER_USAGE_VS_BOX_SQL),
+    (players.returning_production, S.RETURNING_PRODUCTION_SQL),
     (win_probability.win_probability_added, S.WIN_PROBABILITY_ADDED_SQL),
     (win_probability.top_swing_plays, S.TOP_SWING_PLAYS_SQL),
     (win_probability.win_probability_volatility, S.WIN_PROBABILITY_VOLATILITY_SQL),
