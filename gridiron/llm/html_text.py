@@ -7,7 +7,7 @@ once and in the same order are its fixed parts.  Where streams differ between tw
 fixed parts, the mismatch becomes a group: optional if some page has nothing
 there, repeated if some page has a token several times.
 
-The wrapper's main part is the smallest pair of fixed tags that holds nearly all
+The wrapper's main part is the smallest pair of fixed tags that holds all
 text outside menus, headers, footers, sidebars, forms, notices, adverts and
 comments.  Every page of the host is then matched with the wrapper, and the slots
 of its main part are the text.  A fixed part that a page lacks is skipped, so cut
@@ -38,7 +38,6 @@ from gridiron.llm.url_filter import host_and_path
 from gridiron.sources.tables import read_table
 
 PAGES_PER_HOST = 12  # aligned to infer a wrapper
-NEARLY_ALL = 0.9
 WRAPPER_BROADCAST = 20_000  # most hosts whose wrappers are sent to every executor
 
 _TOKEN = re.compile(
@@ -163,7 +162,7 @@ def infer(pages: list[list[Token]]) -> Wrapper:
                 j = wrapper.fixed.index(close, i)
                 held[i, j] += sum(n for place, n in texts if places[i] < place < places[j])
         held[None] += sum(n for _, n in texts)
-    full = [part for part, n in held.items() if part and n >= NEARLY_ALL * held[None] > 0]
+    full = [part for part, n in held.items() if part and n == held[None] > 0]
     wrapper.main = min(full, key=lambda part: part[1] - part[0], default=None)
     return wrapper
 
