@@ -11,7 +11,8 @@ The wrapper's main part is the smallest pair of fixed tags that holds all
 text outside menus, headers, footers, sidebars, forms, notices, adverts and
 comments.  Every page of the host is then matched with the wrapper, and the slots
 of its main part are the text.  A fixed part that a page lacks is skipped, so cut
-off pages are read up to their end; a page without the main part is read whole.
+off pages are read up to their end; a page without the main part, or with text of
+its own outside it, is read whole.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by newlines.  A null or empty page has no text.  A null URL
@@ -125,7 +126,10 @@ class Wrapper:
             return page
         places = self.match(page)
         first, last = places[self.main[0]], places[self.main[1]]
-        return page if first is None else page[first:last]
+        if first is None or any(t.text.strip() for place, t in main_slots(page)
+                                if place < first or last is not None and place > last):
+            return page
+        return page[first:last]
 
     def expression(self) -> str:
         """The wrapper as a regular expression over tags and ``#`` for texts."""
