@@ -7,12 +7,15 @@ once and in the same order are its fixed parts.  Where streams differ between tw
 fixed parts, the mismatch becomes a group: optional if some page has nothing
 there, repeated if some page has a token several times.
 
-The wrapper's main part is the smallest pair of fixed tags that holds all
-text outside menus, headers, footers, sidebars, forms, notices, adverts and
-comments.  Every page of the host is then matched with the wrapper, and the slots
-of its main part are the text.  A fixed part that a page lacks is skipped, so cut
-off pages are read up to their end; a page without the main part, or with text of
-its own outside it, is read whole.
+Every page of the host is then matched with the wrapper.  A text block that stands
+after the same fixed tag, word for word, on nearly all of them belongs to the
+template and is left out; this takes ``MIN_PAGES`` pages.  A page of nothing else
+keeps its text.  A fixed part that a page lacks is skipped.
+
+Menus, headers, footers, forms and other elements with such tags are left out too.
+Classes, ids and roles are a hint only, for what differs from page to page, such as
+adverts and comments: they never remove the body, nor an element that is or holds
+the main part, the first article or a top heading.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by newlines.  A null or empty page has no text.  A null URL
@@ -24,10 +27,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +44,8 @@ from gridiron.llm.url_filter import host_and_path
 from gridiron.sources.tables import read_table
 
 PAGES_PER_HOST = 12  # aligned to infer a wrapper
+MIN_PAGES = 5  # of a host, to tell its template from its texts
+NEARLY_ALL = 0.9  # of a host's pages; some are cut off
 WRAPPER_BROADCAST = 20_000  # most hosts whose wrappers are sent to every executor
 
 _TOKEN = re.compile(
@@ -51,6 +58,7 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_TAGS = set("nav header footer aside form button select dialog menu iframe head".split())
+NEVER_ASIDE = set("html body main article".split())
 ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo related "
                   "replies reply respond share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -63,6 +71,11 @@ class Token:
     tag: str
     text: str = ""
     aside: bool = False
+    hint: bool = False
+
+    @property
+    def name(self) -> str:
+        return self.tag.lstrip("/").split(".")[0]
 
     @property
     def closing(self) -> bool:
@@ -80,8 +93,8 @@ def tokens(page: str) -> list[Token]:
         if name := _NAME.match(part):
             names = [x for groups in _ATTRIBUTE.findall(part) for x in " ".join(groups).lower().split()]
             tag = name[2].lower()
-            aside = tag in ASIDE_TAGS or any(w in ASIDE_NAMES for n in names for w in re.split(r"[-_\d]+", n))
-            found.append(Token(".".join([name[1] + tag, *names]), aside=aside))
+            hint = tag not in NEVER_ASIDE and any(w in ASIDE_NAMES for n in names for w in re.split(r"[-_\d]+", n))
+            found.append(Token(".".join([name[1] + tag, *names]), aside=tag in ASIDE_TAGS, hint=hint))
         elif part.strip() or not found or not found[-1].tag:
             found.append(Token("", part))
         else:
@@ -89,47 +102,68 @@ def tokens(page: str) -> list[Token]:
     return found
 
 
+def element_ends(page: list[Token]) -> dict[int, int]:
+    """The place after each closed element by the place of its opening tag."""
+    opened, ends = defaultdict(list), {}
+    for place, token in enumerate(page):
+        name = token.name
+        if not name or name in VOID:
+            continue
+        if opened["p"] and name != "p" and name not in INLINE or name == "p" and not token.closing:
+            ends.update((first, place) for first in opened.pop("p", ()))
+        if not token.closing:
+            opened[name].append(place)
+        elif opened[name]:
+            ends[opened[name].pop()] = place + 1
+    return ends
+
+
 def main_slots(page: list[Token]) -> Iterator[tuple[int, Token]]:
     """Tokens outside menus, adverts and the like, with their places."""
-    skipped, depth = "", 0
+    ends, after = element_ends(page), 0
+    core = [place for place, t in enumerate(page) if not t.closing and t.name in ("main", "h1")]
+    core = sorted(core + [place for place, t in enumerate(page) if not t.closing and t.name == "article"][:1])
     for place, token in enumerate(page):
-        name = token.tag.lstrip("/").split(".")[0]
-        if skipped:
-            depth += (name == skipped) * (-1 if token.closing else 1)
-            if not depth:
-                skipped = ""
-        elif token.aside and not token.closing and name not in VOID:
-            skipped, depth = name, 1
-        else:
-            yield place, token
+        if place < after:
+            continue
+        if (token.aside or token.hint) and not token.closing and token.name not in VOID:
+            end = ends.get(place, len(page))
+            if token.aside or bisect_left(core, place) == bisect_left(core, end):
+                after = end
+                continue
+        yield place, token
 
 
 @dataclass
 class Wrapper:
-    """Fixed tags in order, what may stand after each, and the main part."""
+    """Fixed tags in order, and what may stand after each."""
 
     fixed: list[str]
     groups: list[Counter] = field(default_factory=list)
-    main: tuple[int, int] | None = None
 
     def match(self, page: list[Token]) -> list[int | None]:
         """The place of each fixed tag in a page; null where the page lacks it."""
+        where = defaultdict(list)
+        for place, token in enumerate(page):
+            where[token.tag].append(place)
         places, at = [], 0
         for tag in self.fixed:
-            place = next((i for i in range(at, len(page)) if page[i].tag == tag), None)
-            places.append(place)
-            at = at if place is None else place + 1
+            later = where[tag][bisect_left(where[tag], at):][:1] if tag in where else []
+            places.append(later[0] if later else None)
+            at = later[0] + 1 if later else at
         return places
 
-    def main_part(self, page: list[Token]) -> list[Token]:
-        if self.main is None:
-            return page
-        places = self.match(page)
-        first, last = places[self.main[0]], places[self.main[1]]
-        if first is None or any(t.text.strip() for place, t in main_slots(page)
-                                if place < first or last is not None and place > last):
-            return page
-        return page[first:last]
+    def blocks(self, page: list[Token]) -> list[tuple[int, str]]:
+        """The page's text blocks, each with a hash of its words and the fixed tag
+        before it."""
+        places = [(place, i) for i, place in enumerate(self.match(page)) if place is not None]
+        found = []
+        for place, block in text_blocks(page):
+            before = bisect_right(places, (place,))
+            group = places[before - 1][1] if before else -1
+            key = blake2b(f"{group} {block}".encode("utf-8", "replace"), digest_size=8).digest()
+            found.append((int.from_bytes(key, "big", signed=True), block))
+        return found
 
     def expression(self) -> str:
         """The wrapper as a regular expression over tags and ``#`` for texts."""
@@ -154,40 +188,31 @@ def infer(pages: list[list[Token]]) -> Wrapper:
             same = SequenceMatcher(None, fixed, once, autojunk=False).get_matching_blocks()
             fixed = [tag for block in same for tag in fixed[block.a:block.a + block.size]]
     wrapper = Wrapper(fixed or [], [Counter() for _ in fixed or []])
-    held = Counter()
     for page in pages:
         places = wrapper.match(page)
         ends = [*places[1:], len(page)]
         for group, first, last in zip(wrapper.groups, places, ends):
             group |= Counter(t.tag for t in page[first + 1:last])
-        texts = [(place, len(t.text.strip())) for place, t in main_slots(page) if not t.tag]
-        for i, tag in enumerate(wrapper.fixed):
-            if not tag.startswith("/") and (close := "/" + tag.split(".")[0]) in wrapper.fixed[i:]:
-                j = wrapper.fixed.index(close, i)
-                held[i, j] += sum(n for place, n in texts if places[i] < place < places[j])
-        held[None] += sum(n for _, n in texts)
-    full = [part for part, n in held.items() if part and n == held[None] > 0]
-    wrapper.main = min(full, key=lambda part: part[1] - part[0], default=None)
     return wrapper
 
 
-def text_of(page: list[Token]) -> str:
-    """Text blocks outside menus, adverts and the like, one a line."""
-    blocks, parts = [], []
-    for _, token in main_slots(page):
-        name = token.tag.lstrip("/").split(".")[0]
+def text_blocks(page: list[Token]) -> Iterator[tuple[int, str]]:
+    """Text blocks outside menus, adverts and the like, with their places."""
+    first, parts = 0, []
+    for place, token in [*main_slots(page), (len(page), Token("/html"))]:
         if not token.tag:
+            first = first if parts else place
             parts.append(html.unescape(token.text))
-        elif name == "br":
-            parts.append(" ")
-        elif name not in INLINE:
-            blocks.append("".join(parts))
+        elif token.name == "br":
+            parts += [" "] if parts else []
+        elif token.name not in INLINE:
+            if block := " ".join("".join(parts).split()):
+                yield first, block
             parts = []
-    return "\n".join(block for b in [*blocks, "".join(parts)] if (block := " ".join(b.split())))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, fixed, first, last, expression`` for each host of ``pages``, which
+    """``host, fixed`` for each host of ``pages``, which
     has ``page_id``, ``host`` and ``html``."""
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     chosen = (pages.where(F.length("html") > 0).select("host", "page_id").withColumn("rank", F.row_number().over(order))
@@ -196,22 +221,41 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
     def one_host(group: pd.DataFrame) -> pd.DataFrame:
         wrapper = infer([tokens(page) for page in group["html"]])
-        first, last = wrapper.main or (-1, -1)
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "fixed": [wrapper.fixed], "first": [first], "last": [last],
-                             "expression": [wrapper.expression()]})
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "fixed": [wrapper.fixed]})
 
     return (pages.join(chosen, "page_id").select("host", "html").groupBy("host")
-            .applyInPandas(one_host, "host string, fixed array<string>, first int, last int, expression string"))
+            .applyInPandas(one_host, "host string, fixed array<string>"))
+
+
+def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each different block of a page, and 0 for the page itself."""
+    for batch in batches:
+        for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            hosts, keys = [], []
+            for host, page, fixed in zip(*(part.column(name).to_pylist() for name in ("host_id", "html", "fixed"))):
+                if found := {key for key, _ in Wrapper(fixed or []).blocks(tokens(page or ""))}:
+                    keys += [0, *found]
+                    hosts += [host] * (len(found) + 1)
+            yield pa.record_batch({"host_id": pa.array(hosts, pa.int64()), "key": pa.array(keys, pa.int64())})
+
+
+def template_texts(fitted: DataFrame) -> DataFrame:
+    """``host_id, template``: hashes of the blocks that nearly all pages of a host
+    share, from all pages with their ``host_id``, ``html`` and ``fixed`` tags."""
+    keys = fitted.select("host_id", "html", "fixed").mapInArrow(_block_keys, "host_id bigint, key bigint")
+    shared = Stage(keys.groupBy("host_id", "key").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES), "shared-texts")
+    hosts = shared.df.where("key = 0").select("host_id", F.col("n").alias("n_pages"))
+    return (shared.df.where("key <> 0").join(broadcast_checked(shared, hosts), "host_id")
+            .where(F.col("n") >= NEARLY_ALL * F.col("n_pages")).groupBy("host_id").agg(F.collect_list("key").alias("template")))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-            pages, fixed, first, last = (part.column(name).to_pylist() for name in ("html", "fixed", "first", "last"))
             texts = []
-            for page, tags, i, j in zip(pages, fixed, first, last):
-                wrapper = Wrapper(tags or [], main=None if i is None or i < 0 else (i, j))
-                texts.append(text_of(wrapper.main_part(tokens(page or ""))))
+            for page, fixed, template in zip(*(part.column(name).to_pylist() for name in ("html", "fixed", "template"))):
+                blocks, known = Wrapper(fixed or []).blocks(tokens(page or "")), set(template or [])
+                texts.append("\n".join([block for key, block in blocks if key not in known] or [block for _, block in blocks]))
             yield pa.record_batch({"page_id": part.column("page_id"), "url": part.column("url"), "text": pa.array(texts, pa.string())})
 
 
@@ -220,7 +264,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``url`` and ``html``."""
     pages = pages.select("page_id", "url", host_and_path(F.col("url"))[0].alias("host"), "html")
     wrappers = Stage(host_wrappers(pages), "wrappers")
-    fitted = pages.join(broadcast_checked(wrappers, rows=WRAPPER_BROADCAST).drop("expression"), "host", "left").drop("host")
+    fitted = (pages.join(broadcast_checked(wrappers, rows=WRAPPER_BROADCAST), "host", "left")
+              .withColumn("host_id", F.xxhash64("host")).drop("host"))
+    templates = Stage(template_texts(fitted), "templates")
+    fitted = fitted.join(broadcast_checked(templates, rows=WRAPPER_BROADCAST), "host_id", "left").drop("host_id")
     texts = fitted.mapInArrow(_texts, fitted.select("page_id", "url").schema.add("text", "string"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
