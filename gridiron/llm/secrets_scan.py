@@ -9,8 +9,10 @@ characters of the base-64 and URL-safe alphabets.  A window of 20 characters
 slides over each candidate; one character enters and one leaves, so the counts
 and the sum of ``n * log2(n)`` change in two places only.  The candidate's
 highest window entropy is held against the limit of its character class.  An
-allow-list suppresses what looks random but isn't secret: plain words, numbers,
-paths and domain names, and values marked as examples.
+allow-list suppresses what looks random but isn't secret: plain words, numbers
+and domain names, and values marked as examples.  A candidate that looks like a
+path is cut at its plain segments, and what is left between them is measured, so
+tokens in URLs and base-64 keys with slashes are found.
 
 Spans are written ``kind:start:end`` in characters from 0, the end exclusive,
 ordered by start.  A null or empty text has none.  Further columns are ignored.
@@ -47,10 +49,14 @@ ENTROPY_LIMITS = (("^[0-9A-F-]+$", 3.2), ("^[0-9A-Z=-]+$", 3.5), ("^[0-9a-z_-]+$
 #: Candidates that aren't secrets.
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$",  # words or numbers only
-    r"^/|(?:/[a-z]+){2}",  # paths
     r"(?i)example|sample|placeholder|x{6}",
 )
 
+PATH = r"^/|(?:/[a-z]+){2}"
+_PLAIN = r"(?:v[0-9]+|(?=[^/]{3})(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[-_=]++)++)(?:/|$)"
+#: Neighbouring segments of a path that aren't made of words and numbers.
+SEGMENTS = rf"(?:^/+|(?<![^/]))(?!/|{_PLAIN})[^/]+(?:/(?!{_PLAIN})[^/]*)*"
+
 
 _NO_SPANS = "cast(array() as array<struct<start:int,end:int,kind:string,text:string>>)"
 
@@ -114,6 +120,15 @@ def _is_random(text: Column) -> Column:
     return F.when(allowed, False).otherwise(peak_entropy(text) >= limit)
 
 
+def _cut_path(candidate: Column) -> Column:
+    """The candidate, or the spans between the plain segments of a path."""
+    text = candidate["text"]
+    spans = F.transform(_spans(text, text, "candidates", SEGMENTS, 0, WINDOW, ()), lambda s: F.struct(
+        (candidate["start"] + s["start"]).alias("start"), (candidate["start"] + s["end"]).alias("end"),
+        s["kind"].alias("kind"), s["text"].alias("text")))
+    return F.when(text.rlike(PATH) & ~text.rlike(ALLOWED[-1]), spans).otherwise(F.array(candidate))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, and ``known`` and ``random``: arrays of spans
     ``start, end, kind, text``.  Random strings don't overlap known ones."""
@@ -122,7 +137,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     wanted = (*FORMATS, ("candidates", CANDIDATE, 0, WINDOW, ()))
     found = docs.select("doc_id", *[_spans(F.col("text"), F.col("low"), *w).alias(w[0]) for w in wanted])
     known = F.concat(*[F.col(name) for name, *_ in FORMATS])
-    apart = F.filter("candidates", lambda c: ~F.exists(
+    apart = F.filter(F.flatten(F.transform("candidates", _cut_path)), lambda c: ~F.exists(
         "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & _is_random(c["text"]))
     random = F.transform(apart, lambda c: c.withField("kind", F.lit("entropy")))
     return found.withColumn("known", known).select("doc_id", "known", random.alias("random"))
