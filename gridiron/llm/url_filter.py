@@ -39,8 +39,7 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 
-MIN_SUPPORT = 0.005  # share of the labelled URLs that hold a combination, and
-MIN_COUNT = 20  # their least number
+MIN_COUNT = 20  # labelled URLs that hold a combination, however many there are
 MIN_CONFIDENCE = 0.8
 MAX_PARTS = 3  # of a rule
 
@@ -83,7 +82,7 @@ def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
 def association_rules(labelled: DataFrame) -> DataFrame:
     """``rule_id, parts, verdict, confidence, support`` mined from URLs with
     ``parts`` and a ``verdict``."""
-    support = max(MIN_SUPPORT, MIN_COUNT / max(MIN_COUNT, labelled.count()))
+    support = MIN_COUNT / max(MIN_COUNT, labelled.count())
     items = F.array_append("parts", F.concat(F.lit("verdict:"), F.col("verdict")))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(
         labelled.select(items.alias("items")))
