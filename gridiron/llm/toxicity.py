@@ -21,12 +21,12 @@ empty table gives an empty result; further columns are ignored.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridiron.llm.labelled import held_out, training_sample
@@ -35,7 +35,6 @@ from gridiron.llm.textblocks import Words, blocks, scan
 from gridiron.sources.tables import read_table
 
 SAMPLE = 4_000  # labelled documents of each label that are learned from
-STEMS = 5_000  # most insult stems kept
 MIN_CONTEXTS, MIN_DOCS = 4, 3  # different words before a stem, and toxic documents with it
 USES = 2  # most contexts for each document that count as evidence
 MIN_PURITY = 0.98  # toxic documents' share of a stem's use
@@ -160,17 +159,18 @@ def _toxic_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "before": before[place].view(np.int64), "doc_id": ids[lo + words.row[place]]})
 
 
-def _clean_stems(stems: dict[int, np.ndarray]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, bounds in blocks(batch.column(0)):
-                words = _words(data, bounds)
-                for n_bytes, known in stems.items():
-                    place, stem = _stems(words, n_bytes)
-                    hit = _in(stem, known)
-                    pairs = np.unique(np.stack([words.row[place[hit]].astype(np.uint64), stem[hit]]), axis=1)
-                    yield pa.record_batch({"n_bytes": np.full(pairs.shape[1], n_bytes), "stem": pairs[1].view(np.int64)})
-    return run
+def _clean_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stem once for each document."""
+    for batch in batches:
+        for _, data, bounds in blocks(batch.column(0)):
+            words = _words(data, bounds)
+            for n_bytes in STEM_BYTES:
+                place, stem = _stems(words, n_bytes)
+                order = np.lexsort((stem, words.row[place]))
+                row, stem = words.row[place][order], stem[order]
+                new = np.ones(len(stem), bool)
+                new[1:] = (row[1:] != row[:-1]) | (stem[1:] != stem[:-1])
+                yield pa.record_batch({"n_bytes": np.full(int(new.sum()), n_bytes), "stem": stem[new].view(np.int64)})
 
 
 def _by_length(rows: list) -> dict[int, np.ndarray]:
@@ -180,13 +180,13 @@ def _by_length(rows: list) -> dict[int, np.ndarray]:
     return {n: np.sort(np.array(stems, np.int64).view(np.uint64)) for n, stems in found.items()}
 
 
-def _tells(toxic: int, clean: int, all_toxic: int, all_clean: int, tested: int) -> bool:
+def _tells(toxic: Column, clean: Column, all_toxic: int, all_clean: int, tested: int) -> Column:
     """Whether a stem used so often in toxic and clean documents marks toxic ones,
     and not by chance, though ``tested`` stems were looked at."""
     rate, other = toxic / all_toxic, (clean + 0.5) / all_clean
     usual, here = all_toxic / (all_toxic + all_clean), toxic / (toxic + clean)
-    surprise = toxic * np.log(here / usual) + (clean * np.log((1 - here) / (1 - usual)) if clean else 0.0)
-    return rate >= MIN_PURITY * (rate + other) and surprise >= np.log(tested / MAX_CHANCE)
+    surprise = toxic * F.log(here / usual) + F.when(clean > 0, clean * F.log((1 - here) / (1 - usual))).otherwise(0.0)
+    return (rate >= MIN_PURITY * (rate + other)) & (surprise >= float(np.log(max(1, tested) / MAX_CHANCE)))
 
 
 def learn(sample: DataFrame) -> Grammar:
@@ -196,14 +196,13 @@ def learn(sample: DataFrame) -> Grammar:
     used = (toxic.select("doc_id", "text").mapInArrow(_toxic_stems, "n_bytes bigint, stem bigint, before bigint, doc_id bigint")
             .groupBy("n_bytes", "stem").agg(F.countDistinct("before").alias("contexts"), F.countDistinct("doc_id").alias("docs"))
             .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("docs") >= MIN_DOCS)))
-    often = used.orderBy(F.desc("docs"), "n_bytes", "stem").limit(4 * STEMS).collect()
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if counts.get(0) and often:
-        elsewhere = {(r["n_bytes"], r["stem"]): r["count"] for r in clean.select("text").mapInArrow(
-            _clean_stems(_by_length(often)), "n_bytes bigint, stem bigint").groupBy("n_bytes", "stem").count().collect()}
-        often = [r for r in often if _tells(min(r["contexts"], USES * r["docs"]), elsewhere.get((r["n_bytes"], r["stem"]), 0),
-                                            counts[1], counts[0], len(often))]
-    grammar = Grammar(_by_length(often[:STEMS]), {})
+    if counts.get(0) and counts.get(1):
+        used = Stage(used, "toxic-stems").df
+        elsewhere = clean.select("text").mapInArrow(_clean_stems, "n_bytes bigint, stem bigint").groupBy("n_bytes", "stem").count()
+        used = used.join(elsewhere, ["n_bytes", "stem"], "left").where(_tells(
+            F.least("contexts", USES * F.col("docs")), F.coalesce("count", F.lit(0)), counts[1], counts[0], used.count()))
+    grammar = Grammar(_by_length(used.select("n_bytes", "stem").collect()), {})
 
     def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
