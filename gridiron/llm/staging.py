@@ -16,12 +16,13 @@ BROADCAST_ROWS = 1_000_000
 
 
 class Stage:
-    """A DataFrame written to the shared folder and read back."""
+    """A DataFrame written to the shared folder, by columns of few values if
+    given, and read back."""
 
-    def __init__(self, df: DataFrame, name: str):
+    def __init__(self, df: DataFrame, name: str, *partition_by: str):
         spark: SparkSession = df.sparkSession
         self.path = fresh_dir(spark, name)
-        df.write.parquet(self.path)
+        df.write.partitionBy(*partition_by).parquet(self.path)
         self.df = spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
