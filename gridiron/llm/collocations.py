@@ -41,6 +41,8 @@ TOP = 2_000
 SHARDS = 3
 SPAN = 1 << 20  # bytes scanned at a time
 SLOTS = (1 << 20, 1 << 26)  # least and most slots; in between one per 64 bytes of text
+BITS = (1 << 20, 1 << 29)  # the same for bits, one per 4 bytes, that tell frequent phrases
+NAMED = 1 << 20  # phrases that a task remembers to have named
 
 _PIECES = np.zeros(256, bool)
 _PIECES[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -132,10 +134,26 @@ def _scan_shard(step: int, slots: np.ndarray) -> Callable:
 _COUNTED = "phrase_id bigint, start int, n_words int, n bigint"
 
 
+def table_size(limits: tuple[int, int], wanted: int) -> int:
+    """The power of two at or below ``wanted``, within limits."""
+    return 1 << min(max(wanted, limits[0]), limits[1]).bit_length() - 1
+
+
+def marked(places: DataFrame, size: int) -> np.ndarray:
+    """A packed table of ``size`` bits, set at the values of the only column."""
+    place = F.col(places.columns[0]) + 1
+    table = np.zeros(max(size // 8, 4096), np.uint8)
+    blocks = places.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    for block, bits in zip(blocks.column(0).to_pylist(), blocks.column(1).to_pylist()):
+        table[(block - 1) * 4096:block * 4096] = np.frombuffer(bits, np.uint8)[:len(table)]
+    return table
+
+
 def count_phrases(docs: DataFrame, n_bytes: int) -> tuple[Stage | None, int]:
     """``phrase_id, start, n_words, n`` of every phrase in ``docs`` (``shard, lang,
     text``) with ``n`` of at least ``MIN_COUNT``, and the number of scans."""
-    size = 1 << min(max(n_bytes // 64, SLOTS[0]), SLOTS[1]).bit_length() - 1
+    size = table_size(SLOTS, n_bytes // 64)
     shift = 64 - (size.bit_length() - 1)
     slots = np.full(size, NEVER, np.uint8)
     counted, last, step = None, 0, 0
@@ -150,20 +168,34 @@ def count_phrases(docs: DataFrame, n_bytes: int) -> tuple[Stage | None, int]:
         if counted:
             counted.drop()
         counted, step = merged, step + 1
-        reached = counted.df.where(frequent & (F.col("n_words") < MOST_WORDS)).select(
-            F.shiftrightunsigned("phrase_id", shift).cast("int").alias("slot")).distinct().toArrow().column(0).to_numpy()
-        fresh = reached[slots[reached] == NEVER]
+        reached = marked(counted.df.where(frequent & (F.col("n_words") < MOST_WORDS)).select(
+            F.shiftrightunsigned("phrase_id", shift)), size)
+        fresh = np.unpackbits(reached, bitorder="little")[:size].astype(bool) & (slots == NEVER)
         slots[fresh] = step
-        last = step if len(fresh) else last
+        last = step if fresh.any() else last
     return counted, step
 
 
-def _name_phrases(slots: np.ndarray) -> Callable:
-    """Texts of the phrases whose slot is set, once for each span, and each
-    language's number of words."""
-    shift = np.uint64(64 - (len(slots).bit_length() - 1))
+def _probes(bits: int) -> tuple[int, int]:
+    """Two shifts that take different bits of a hash as places in a table."""
+    return 64 - bits, (64 - bits) // 2
+
+
+def _name_phrases(table: np.ndarray) -> Callable:
+    """Texts of the phrases whose bits are set, seldom more than once a task, and
+    each language's number of words."""
+    bits = (8 * len(table)).bit_length() - 1
+    columns = pa.schema({"phrase_id": pa.int64(), "lang": pa.string(), "phrase": pa.string(), "n_words": pa.int64()})
+
+    def is_set(ids: np.ndarray) -> np.ndarray:
+        found = np.ones(len(ids), bool)
+        for shift in _probes(bits):
+            place = (ids >> np.uint64(shift)) & np.uint64(8 * len(table) - 1)
+            found &= (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = np.zeros(NAMED, np.uint64)
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for words, row, hashes, joined in phrases(batch):
@@ -173,15 +205,15 @@ def _name_phrases(slots: np.ndarray) -> Callable:
                 for k, ids in enumerate(hashes):
                     if k:
                         whole = whole[:-1] & joined[k - 1:]
-                    wanted = np.flatnonzero(whole & slots[ids >> shift])
-                    ids, first = np.unique(ids[wanted], return_index=True)
-                    for key, i in zip(ids.view(np.int64).tolist(), wanted[first].tolist()):
+                    new = np.flatnonzero(whole & (named[ids % np.uint64(NAMED)] != ids))
+                    new = new[is_set(ids[new])]
+                    ids, first = np.unique(ids[new], return_index=True)
+                    named[ids % np.uint64(NAMED)] = ids
+                    for key, i in zip(ids.view(np.int64).tolist(), new[first].tolist()):
                         text = words.data[words.start[i]:words.end[i + k]].tobytes().decode()
                         found.append((key, langs[row[i]], " ".join(w for w in text.replace("\t", " ").split(" ") if w), 0))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), (
-                    pa.int64(), pa.string(), pa.string(), pa.int64()))], ["phrase_id", "lang", "phrase", "n_words"]
-                ) if found else pa.record_batch([pa.array([], t) for t in (pa.int64(), pa.string(), pa.string(), pa.int64())],
-                                                ["phrase_id", "lang", "phrase", "n_words"])
+                if found:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), columns.types)], schema=columns)
     return run
 
 
@@ -194,12 +226,11 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     n_bytes = texts.df.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     counted, _ = count_phrases(texts.df, n_bytes)
     frequent = counted.df.where(F.col("n") >= MIN_COUNT).select("phrase_id", "n")
-    size = 1 << min(max(n_bytes // 64, SLOTS[0]), SLOTS[1]).bit_length() - 1
-    slots = np.zeros(size, bool)
-    slots[frequent.select(F.shiftrightunsigned("phrase_id", 64 - (size.bit_length() - 1))).distinct()
-          .toArrow().column(0).to_numpy()] = True
+    size = table_size(BITS, n_bytes // 4)
+    places = F.explode(F.array(*[F.shiftrightunsigned("phrase_id", shift).bitwiseAND(size - 1)
+                                 for shift in _probes(size.bit_length() - 1)]))
     named = Stage(texts.df.select("lang", "text").mapInArrow(
-        _name_phrases(slots), "phrase_id bigint, lang string, phrase string, n_words bigint")
+        _name_phrases(marked(frequent.select(places), size)), "phrase_id bigint, lang string, phrase string, n_words bigint")
         .groupBy("phrase_id", "lang", "phrase").agg(F.sum("n_words").alias("n_words")), "phrase-names").df
     words = named.where("phrase_id is null").select("lang", F.col("n_words").alias("n"))
     return named.join(frequent, "phrase_id").select("lang", "phrase", "n"), words

@@ -20,9 +20,10 @@ ordered by start.  A null or empty text has none.  Further columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridiron.sources.tables import read_table
@@ -58,30 +59,22 @@ _PLAIN = r"(?:v[0-9]+|(?=[^/]{3})(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[-_=]++)
 SEGMENTS = rf"(?:^/+|(?<![^/]))(?!/|{_PLAIN})[^/]+(?:/(?!{_PLAIN})[^/]*)*"
 
 
-_NO_SPANS = "cast(array() as array<struct<start:int,end:int,kind:string,text:string>>)"
+_HITS = "cast(array() as array<struct<kind:string,gap:int,text:string>>)"
 
 
-def _spans(text: Column, low: Column, kind: str, pattern: str, group: int, least: int, words: tuple) -> Column:
-    """Leftmost matches that don't overlap, as structs of start, end and kind.
-
-    Matches and the texts between them alternate, so their lengths add up to
-    the places.
-    """
-    possible = reduce(Column.__or__, [low.contains(w) for w in words]) if words else text.rlike(pattern)
+def _hits(text: Column, kind: str, pattern: str, possible: Column) -> Column:
+    """Leftmost matches that don't overlap, each with the length of the gap before it."""
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
-    start = F.struct(F.lit(0).alias("at"), F.expr(_NO_SPANS).alias("found"))
+    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
+    found = F.transform(pairs, lambda p: F.struct(
+        F.lit(kind).alias("kind"), F.char_length(p["gap"]).alias("gap"), p["hit"].alias("text")))
+    return F.when(possible, found).otherwise(F.expr(_HITS))
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.char_length(pair["gap"])
-        end = begin + F.char_length(pair["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    found = F.aggregate(pairs, start, add, lambda done: done["found"])
-    value = (lambda s: s["text"]) if group == 0 else (lambda s: F.regexp_extract(s["text"], pattern, group))
-    found = F.filter(found, lambda s: F.char_length(value(s)) >= least)
-    return F.when(possible, found).otherwise(F.expr(_NO_SPANS))
+def _end(start: Column | int, number: str, *within: str) -> Column:
+    """Where a match ends: matches and the gaps between them add up to the places."""
+    so_far = Window.partitionBy("doc_id", *within).orderBy(number)
+    return (start + F.sum(F.col("hit.gap") + F.char_length("hit.text")).over(so_far)).cast("int")
 
 
 def _weight(n: Column) -> Column:
@@ -91,23 +84,34 @@ def _weight(n: Column) -> Column:
 def peak_entropy(text: Column) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``WINDOW``
     consecutive characters."""
-    codes = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(_SYMBOLS), c))
+    def highest(codes: Column) -> Column:
+        def slide(done: Column, i: Column) -> Column:
+            return _once(F.struct(F.get(codes, i).alias("enters"), F.coalesce(F.get(codes, i - WINDOW), F.lit(0)).alias("leaves")),
+                         lambda at: _slid(done, i, at["enters"], at["leaves"]))
+
+        start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS) + 1).alias("counts"), F.lit(0.0).alias("total"),
+                         F.lit(0.0).alias("peak"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, slide, lambda done: done["peak"])
+
+    return _once(F.transform(F.split(text, ""), lambda c: F.instr(F.lit(_SYMBOLS), c)), highest)
 
-    def slide(done: Column, i: Column) -> Column:
-        enters, leaves = F.get(codes, i), F.coalesce(F.get(codes, i - WINDOW), F.lit(0))
-        more, less = F.get(done["counts"], enters), F.get(done["counts"], leaves)
-        change = F.when(enters == leaves, 0.0).otherwise(
-            _weight(more + 1) - _weight(more)
-            + F.when(leaves > 0, _weight(less - 1) - _weight(less)).otherwise(0.0))
-        counts = F.transform(done["counts"], lambda n, k: n + (k == enters).cast("int")
-                             - ((k == leaves) & (leaves > 0)).cast("int"))
-        total = done["total"] + change
-        bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(done["peak"], bits).alias("peak"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS) + 1).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(0), F.char_length(text) - 1), start, slide, lambda done: done["peak"])
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _slid(done: Column, i: Column, enters: Column, leaves: Column) -> Column:
+    """The window's counts, sum and peak after one character came and one went."""
+    more, less = F.get(done["counts"], enters), F.get(done["counts"], leaves)
+    change = F.when(enters == leaves, 0.0).otherwise(
+        _weight(more + 1) - _weight(more)
+        + F.when(leaves > 0, _weight(less - 1) - _weight(less)).otherwise(0.0))
+    counts = F.transform(done["counts"], lambda n, k: n + (k == enters).cast("int")
+                         - ((k == leaves) & (leaves > 0)).cast("int"))
+    total = done["total"] + change
+    bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
+    return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(done["peak"], bits).alias("peak"))
 
 
 def _is_random(text: Column) -> Column:
@@ -120,27 +124,46 @@ def _is_random(text: Column) -> Column:
     return F.when(allowed, False).otherwise(peak_entropy(text) >= limit)
 
 
-def _cut_path(candidate: Column) -> Column:
-    """The candidate, or the spans between the plain segments of a path."""
-    text = candidate["text"]
-    spans = F.transform(_spans(text, text, "candidates", SEGMENTS, 0, WINDOW, ()), lambda s: F.struct(
-        (candidate["start"] + s["start"]).alias("start"), (candidate["start"] + s["end"]).alias("end"),
-        s["kind"].alias("kind"), s["text"].alias("text")))
-    return F.when(text.rlike(PATH) & ~text.rlike(ALLOWED[-1]), spans).otherwise(F.array(candidate))
-
-
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, and ``known`` and ``random``: arrays of spans
-    ``start, end, kind, text``.  Random strings don't overlap known ones."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("low", F.lower("text"))
-    wanted = (*FORMATS, ("candidates", CANDIDATE, 0, WINDOW, ()))
-    found = docs.select("doc_id", *[_spans(F.col("text"), F.col("low"), *w).alias(w[0]) for w in wanted])
-    known = F.concat(*[F.col(name) for name, *_ in FORMATS])
-    apart = F.filter(F.flatten(F.transform("candidates", _cut_path)), lambda c: ~F.exists(
-        "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & _is_random(c["text"]))
-    random = F.transform(apart, lambda c: c.withField("kind", F.lit("entropy")))
-    return found.withColumn("known", known).select("doc_id", "known", random.alias("random"))
+    ``start, end, kind, text``.  Random strings don't overlap known ones.
+
+    ``docs`` has a unique ``doc_id`` and a ``text``.  Every match is a row of its
+    own, so the time grows in proportion to their number.
+    """
+    text, low = F.col("text"), F.lower("text")
+    found = [_hits(text, kind, pattern, reduce(Column.__or__, [low.contains(w) for w in words]) if words else text.rlike(pattern))
+             for kind, pattern, _, _, words in (*FORMATS, ("candidates", CANDIDATE, 0, WINDOW, ()))]
+    hits = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .select("doc_id", F.posexplode_outer(F.concat(*found)).alias("number", "hit")).repartition("doc_id")
+            .withColumn("kind", F.col("hit.kind")).withColumn("end", _end(F.lit(0), "number", "kind")))
+
+    # A candidate that looks like a path is cut at its plain segments.
+    text = F.col("hit.text")
+    is_path = (F.col("kind") == "candidates") & text.rlike(PATH) & ~text.rlike(ALLOWED[-1])
+    whole = F.array(F.struct("kind", F.lit(0).alias("gap"), text.alias("text")))
+    pieces = F.when(is_path, _hits(text, "candidates", SEGMENTS, F.lit(True))).otherwise(whole)
+    spans = (hits.select("doc_id", "number", "kind", (F.col("end") - F.char_length(text)).alias("begin"),
+                         F.posexplode_outer(pieces).alias("piece", "hit"))
+             .withColumn("end", _end(F.col("begin"), "piece", "number"))
+             .withColumn("start", F.col("end") - F.char_length("hit.text")))
+
+    long_enough = F.char_length(text) >= WINDOW
+    for kind, pattern, group, least, _ in FORMATS:
+        value = F.regexp_extract(text, pattern, group) if group else text
+        long_enough = F.when(F.col("kind") == kind, F.char_length(value) >= least).otherwise(long_enough)
+    known = long_enough & (F.col("kind") != "candidates")
+    spans = spans.withColumn("known", F.coalesce(known, F.lit(False)))
+    doc, so_far = Window.partitionBy("doc_id"), (Window.unboundedPreceding, Window.currentRow)
+    before = F.max(F.when(F.col("known"), F.col("end"))).over(doc.orderBy("start", "end", F.desc("known")).rowsBetween(*so_far))
+    after = F.min(F.when(F.col("known"), F.col("start"))).over(
+        doc.orderBy(F.desc("start"), F.desc("end")).rowsBetween(*so_far))
+    apart = ((F.col("kind") == "candidates") & long_enough & (F.coalesce("before", F.lit(0)) <= F.col("start"))
+             & (F.coalesce("after", F.col("end")) >= F.col("end")))
+    span = lambda kind: F.struct("start", "end", kind.alias("kind"), text.alias("text"))
+    return (spans.withColumn("before", before).withColumn("after", after).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("known"), span(F.col("kind"))))).alias("known"),
+        F.sort_array(F.collect_list(F.when(F.when(apart, _is_random(text)), span(F.lit("entropy"))))).alias("random")))
 
 
 def _written(spans: Column) -> Column:
