@@ -104,6 +104,18 @@ def drop_stage(spark: SparkSession, folder: str) -> None:
     fs.delete(jpath, True)
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` in partitions that ``batch`` has rows for.
+
+    The batch's partition values become a filter on the partition columns alone, so
+    the scan lists and reads those partitions only.  There are as many values as
+    folders that will be written.
+    """
+    name = F.to_json(F.struct(*partition_by))
+    touched = [row[0] for row in batch.select(name).distinct().collect()]
+    return stored.where(name.isin(touched))
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence[str],
            partition_by: Sequence[str], schema: StructType, order: str = "landed_at") -> DataFrame:
     """Merge ``batch`` into the stored table at ``path``; the latest landing per
@@ -120,9 +132,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | Sequence
     incoming = latest_landing(batch.select(*names), keys, order)
     stored = read_store(spark, path, schema)
     if stored is not None:
-        parts = batch.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
-        touched = [stored[c].eqNullSafe(parts[f"_{c}"]) for c in partition_by]
-        stored = stored.join(parts, touched, "left_semi")
+        stored = touched_partitions(stored, batch, partition_by)
         incoming = latest_landing(stored.unionByName(incoming), keys, order)
     # Dynamic overwrite stages the new files and swaps partitions in at
     # job commit, after every task has finished reading the old ones.

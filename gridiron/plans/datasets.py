@@ -88,20 +88,19 @@ def player_recruits(spark: SparkSession, root: str, year: int = 2019,
                  state_province=state, committed_to=team)
 
 
-def game_win_probability(spark: SparkSession, root: str, game_id: int,
+def game_win_probability(spark: SparkSession, root: str, game_id: int | None = None,
                          adjust_for_spread: bool = False) -> DataFrame:
-    """Per-play win probability of one game, plain or adjusted for the spread."""
+    """Per-play win probability of one game, plain or adjusted for the spread.
+
+    Without a ``game_id`` it is the table's first game, the one of the smallest id.
+    """
     wp = read_table(spark, root, "win_probability", ["game_id", "adjust_for_spread"])
+    if game_id is None:
+        game_id = wp.agg(F.min("game_id")).first()[0]
     return wp.where((F.col("adjust_for_spread") == F.lit(bool(adjust_for_spread)))
                     & (F.col("game_id") == F.lit(game_id)))
 
 
-def first_game_win_probability(spark: SparkSession, root: str) -> DataFrame:
-    """Per-play win probability of the table's first game (the smallest id)."""
-    first = read_table(spark, root, "win_probability").agg(F.min("game_id")).first()[0]
-    return game_win_probability(spark, root, first)
-
-
 def player_usage_flat(spark: SparkSession, root: str, year: int = 2019,
                       exclude_garbage_time: bool = False, team: str | None = None,
                       conference: str | None = None, position: str | None = None,

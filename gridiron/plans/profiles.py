@@ -7,10 +7,15 @@ first shuffle.  Ranks are computed over aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridiron.functions.ranks import exact_mean, percentile_rank
+from gridiron.functions.ranks import EXACT_SUM_TYPE, exact_mean, percentile_rank
 from gridiron.operators import plays as P
 from gridiron.operators import profiles as PR
 from gridiron.operators.landing import latest_landing
@@ -153,6 +158,75 @@ def team_game_efficiency(spark: SparkSession, root: str) -> DataFrame:
 DISTANCE_BANDS = (("1-2", 2), ("3-6", 6), ("7-10", 10), ("11+", None))
 
 
+def distance_band() -> Column:
+    """The band of yards to gain that a labelled play is in."""
+    band = F.lit(DISTANCE_BANDS[-1][0])
+    for name, limit in reversed(DISTANCE_BANDS[:-1]):
+        band = F.when(F.col("distance") <= limit, F.lit(name)).otherwise(band)
+    return band
+
+
+def situational_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Success rate and explosiveness by season, down, distance band and quarter,
+    with every subtotal; a null column stands for all its values.
+
+    Plays are summed by all four columns first.  Only that small table is expanded
+    to the 16 groupings, and its exact sums add up to those of the plays.
+    """
+    by = ["season", "down", "distance_band", "period"]
+    labelled = P.label_plays(_plays(spark, root), keep=["period"]).withColumn("distance_band", distance_band())
+    success = F.col("success") == 1
+    cells = labelled.groupBy(*by).agg(
+        F.count("*").alias("n"), F.count(F.when(success, 1)).alias("successes"),
+        F.sum(F.when(success, F.col("ppa").cast(EXACT_SUM_TYPE))).alias("ppa"))
+    isoppp = (F.sum("ppa").cast(EXACT_SUM_TYPE) / F.sum("successes")).cast("double")
+    return cells.cube(*by).agg(
+        F.sum("n").alias("plays"), (F.sum("successes") / F.sum("n")).alias("success_rate"),
+        F.when(F.sum("successes") > 0, isoppp).alias("isoppp")).where("plays > 0")
+
+
+INTERVAL = (0.025, 0.975)
+
+
+def resampled_rates(n: np.ndarray, successes: np.ndarray) -> np.ndarray:
+    """The ``INTERVAL`` points of the success rate of ``n`` plays drawn from these
+    with replacement.
+
+    The successes drawn follow a binomial distribution, so its exact points are
+    taken instead of those of a number of random samples.  Only numbers within ten
+    standard deviations are looked at.
+    """
+    points = np.empty((2, len(n)))
+    for i, (total, k) in enumerate(zip(n.tolist(), successes.tolist())):
+        rate = k / total
+        reach = 10 * math.sqrt(total * rate * (1 - rate)) + 10
+        drawn = np.arange(max(0, math.floor(k - reach)), min(total, math.ceil(k + reach)) + 1)
+        if k in (0, total):
+            points[:, i] = rate
+            continue
+        steps = np.log((total - drawn[:-1]) / drawn[1:] * (rate / (1 - rate)))
+        weight = np.concatenate(([0.0], np.cumsum(steps)))
+        share = np.exp(weight - weight.max())
+        points[:, i] = drawn[np.searchsorted(np.cumsum(share / share.sum()), INTERVAL)] / total
+    return points
+
+
+def success_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How sure each offense's success rate of a season is: a 95 % interval over
+    resamples of its labelled plays."""
+    def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            low, high = resampled_rates(rows["plays"].to_numpy(), rows["successes"].to_numpy())
+            rate = rows["successes"] / rows["plays"]
+            yield pd.DataFrame({"season": rows["season"], "team": rows["offense"], "plays": rows["plays"],
+                                "success_rate": rate, "low": np.minimum(low, rate), "high": np.maximum(high, rate)})
+
+    labelled = P.label_plays(_plays(spark, root))
+    return labelled.groupBy("season", "offense").agg(
+        F.count("*").alias("plays"), F.sum("success").cast("bigint").alias("successes")).mapInPandas(
+        bounds, "season bigint, team string, plays bigint, success_rate double, low double, high double")
+
+
 def success_by_down_distance(spark: SparkSession, root: str) -> DataFrame:
     """Per season, down and band of yards to gain: labelled plays, success
     rate, explosiveness (exact mean PPA of successful plays) and pass share.
@@ -160,10 +234,7 @@ def success_by_down_distance(spark: SparkSession, root: str) -> DataFrame:
     holds a few dozen rows per season, aggregated map-side before its one
     shuffle."""
     labelled = P.label_plays(_plays(spark, root))
-    band = F.lit(DISTANCE_BANDS[-1][0])
-    for name, limit in reversed(DISTANCE_BANDS[:-1]):
-        band = F.when(F.col("distance") <= limit, F.lit(name)).otherwise(band)
-    return labelled.groupBy("season", "down", band.alias("distance_band")).agg(
+    return labelled.groupBy("season", "down", distance_band().alias("distance_band")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.avg("success").alias("success_rate"),
         exact_mean(F.when(F.col("success") == 1, F.col("ppa"))).alias("isoppp"),

@@ -36,7 +36,7 @@ repaired AS (
   SELECT *, CASE WHEN distance = 0 THEN 1 ELSE distance END AS dist FROM scrimmage
 ),
 labelled AS (
-  SELECT play_id, game_id, season, week, season_type, offense, offense_conference, defense,
+  SELECT play_id, game_id, season, week, season_type, period, offense, offense_conference, defense,
          play_type, down, dist AS distance, yards_gained,
          yards_gained::DOUBLE / dist AS yards_dist, ppa,
          CASE WHEN play_type IN ('Sack', 'Pass Incompletion', 'Fumble Recovery (Opponent)',
@@ -267,3 +267,15 @@ SELECT season, down,
        avg(pass_play::INTEGER) AS pass_share
 FROM labelled GROUP BY 1, 2, 3
 """
+
+SITUATIONAL_CUBE_SQL = f"""
+WITH {LABELLED_PLAYS_CTE},
+banded AS (
+  SELECT season, down, period, success, ppa,
+         CASE WHEN distance <= 2 THEN '1-2' WHEN distance <= 6 THEN '3-6'
+              WHEN distance <= 10 THEN '7-10' ELSE '11+' END AS distance_band
+  FROM labelled)
+SELECT season, down, distance_band, period, count(*) AS plays, avg(success) AS success_rate,
+       avg(ppa::DECIMAL(38,18)) FILTER (WHERE success = 1)::DOUBLE AS isoppp
+FROM banded GROUP BY CUBE (season, down, distance_band, period) HAVING count(*) > 0
+"""

@@ -116,3 +116,20 @@ SELECT year, stars, count(*) AS recruits, count(games) AS played, avg(games) AS
 FROM l LEFT JOIN c USING (athlete_id)
 GROUP BY year, stars
 """
+
+RECRUIT_SCHOOL_SUGGESTIONS_SQL = f"""
+WITH aliases AS (
+  SELECT {_norm("school")} AS key FROM teams UNION SELECT {_norm("abbreviation")} FROM teams
+  UNION SELECT {_norm("a")} FROM (SELECT unnest(alt_names) AS a FROM teams)),
+texts AS (
+  SELECT {_norm("school_text")} AS school_text, count(DISTINCT report_id) AS reports
+  FROM commitment_reports GROUP BY 1),
+pairs AS (
+  SELECT x.school_text, t.team_id, t.school, x.reports,
+         levenshtein(x.school_text, {_norm("t.school")}) AS distance
+  FROM texts x CROSS JOIN teams t
+  WHERE x.school_text <> '' AND x.school_text NOT IN (SELECT key FROM aliases WHERE key IS NOT NULL))
+SELECT school_text, team_id, school, distance,
+       rank() OVER (PARTITION BY school_text ORDER BY distance) AS place, reports
+FROM pairs WHERE distance <= 2
+"""

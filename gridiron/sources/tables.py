@@ -114,6 +114,9 @@ TABLE_DDL = {
 
 TABLES = tuple(TABLE_DDL)
 
+#: Tables of reports that are only read, in the form they were saved.
+REPORT_TABLES = ("drives", "scoreboard", "commitment_reports")
+
 
 def schema_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)

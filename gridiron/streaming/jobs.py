@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridiron.operators.landing import latest_landing, upsert, write_partitions
+from gridiron.operators.landing import latest_landing, touched_partitions, upsert, write_partitions
 from gridiron.operators.plays import label_flags
 from gridiron.sources.tables import PLAYS_DDL, schema_of
 
@@ -39,8 +39,9 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, DISK_STATE_PROVIDER)
 
 
-def _start(df: DataFrame, checkpoint: str, batch_fn, available_now: bool,
+def start_upserts(df: DataFrame, checkpoint: str, batch_fn, available_now: bool,
            output_mode: str = "append", stateful: bool = False) -> StreamingQuery:
+    """Run ``batch_fn`` on every micro-batch of ``df``."""
     if stateful:
         use_disk_state(df.sparkSession)
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -62,7 +63,7 @@ def current_plays_stream(plays: DataFrame, store: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, batch, store, "play_id", PLAYS_PARTITIONS, schema)
 
-    return _start(plays, checkpoint, merge, available_now)
+    return start_upserts(plays, checkpoint, merge, available_now)
 
 
 LIVE_WP_KEY = ("game_id", "adjust_for_spread")
@@ -93,7 +94,7 @@ def live_win_probability_stream(wp: DataFrame, store: str, checkpoint: str,
                             "plays_seen", F.lit(batch_id).cast("bigint").alias("batch_id"))
         write_partitions(rows, store, ["batch_id"])
 
-    return _start(agg, checkpoint, merge, available_now, output_mode="update", stateful=True)
+    return start_upserts(agg, checkpoint, merge, available_now, output_mode="update", stateful=True)
 
 
 def read_live_win_probability(spark: SparkSession, store: str) -> DataFrame:
@@ -117,14 +118,13 @@ def offense_success_stream(plays: DataFrame, store: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = upsert(batch.sparkSession, batch, f"{store}/plays", "play_id", PLAYS_PARTITIONS, schema)
-        weeks = batch.select(*PLAYS_PARTITIONS).distinct()
-        touched = label_flags(current.join(weeks, list(PLAYS_PARTITIONS), "left_semi"))
+        touched = label_flags(touched_partitions(current, batch, PLAYS_PARTITIONS))
         counts = touched.groupBy(*PLAYS_PARTITIONS, F.col("offense").alias("team")).agg(
             F.count(F.when(F.col("counted"), 1)).alias("plays"),
             F.coalesce(F.sum(F.when(F.col("counted"), F.col("success"))), F.lit(0)).cast("bigint").alias("successes"))
         write_partitions(counts, f"{store}/counts", PLAYS_PARTITIONS)
 
-    return _start(plays, checkpoint, merge, available_now)
+    return start_upserts(plays, checkpoint, merge, available_now)
 
 
 def read_offense_success(spark: SparkSession, store: str) -> DataFrame:

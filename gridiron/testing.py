@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from gridiron.sources.tables import TABLES, table_path
+from gridiron.sources.tables import REPORT_TABLES, TABLES, table_path
 
 
 def canonical(v):
@@ -79,7 +79,7 @@ def same_rows(left: Iterable[tuple], right: Iterable[tuple], rel: float = 1e-9,
     return True, ""
 
 
-def duckdb_rows(root: str, sql: str, tables: Sequence[str] = TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, tables: Sequence[str] = (*TABLES, *REPORT_TABLES)) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with each landed table registered as a view."""
     import duckdb
 

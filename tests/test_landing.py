@@ -101,3 +101,17 @@ def test_missing_datasets_and_json_export(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     for _ in range(2):  # a rerun gives the same rows
         assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_upsert_reads_touched_partitions_only(spark, scratch):
+    from gridiron.operators.landing import touched_partitions
+    rows = [(i, 2010 + i, "regular" if i % 2 else None, i) for i in range(8)]
+    spark.createDataFrame(rows, "id int, season bigint, season_type string, v int").write.partitionBy(
+        "season", "season_type").parquet(f"{scratch}/store")
+    stored = spark.read.parquet(f"{scratch}/store")
+    batch = spark.createDataFrame([(2, 2012, None), (3, 2013, "regular")], "id int, season bigint, season_type string")
+    touched = touched_partitions(stored, batch, ["season", "season_type"])
+    assert sorted(r.id for r in touched.collect()) == [2, 3]
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "DataFilters: []" in plan
+    assert len(touched.inputFiles()) == 8 and touched.rdd.getNumPartitions() <= 2
