@@ -9,13 +9,16 @@ there, repeated if some page has a token several times.
 
 Every page of the host is then matched with the wrapper.  A text block that stands
 after the same fixed tag, word for word, on nearly all of them belongs to the
-template and is left out; this takes ``MIN_PAGES`` pages.  A page of nothing else
-keeps its text.  A fixed part that a page lacks is skipped.
+template and is left out, unless it is in an article; this takes ``MIN_PAGES``
+pages.  A page of nothing else keeps its text.  A fixed part that a page lacks is
+skipped.
 
-Menus, headers, footers, forms and other elements with such tags are left out too.
-Classes, ids and roles are a hint only, for what differs from page to page, such as
-adverts and comments: they never remove the body, nor an element that is or holds
-the main part, the first article or a top heading.
+Menus, headers, footers, forms and other elements with such tags are left out too,
+but for those that hold the main part or the first article, and headers inside an
+article, which hold its title.  Classes, ids and roles are a hint only, for what
+differs from page to page, such as adverts and comments: they never remove the body,
+nor an element that is or holds the main part, the first article or a top heading,
+nor all of a page's text.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by newlines.  A null or empty page has no text.  A null URL
@@ -44,13 +47,15 @@ from gridiron.llm.url_filter import host_and_path
 from gridiron.sources.tables import read_table
 
 PAGES_PER_HOST = 12  # aligned to infer a wrapper
-MIN_PAGES = 5  # of a host, to tell its template from its texts
+MIN_PAGES = 2  # of a host, to tell its template from its texts
 NEARLY_ALL = 0.9  # of a host's pages; some are cut off
 WRAPPER_BROADCAST = 20_000  # most hosts whose wrappers are sent to every executor
 
+#: The rest of a tag; a quoted value may hold ">".
+_INSIDE = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|</?[a-z!?][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|</?[a-z!?]{_INSIDE}(?:>|\Z)|[^<]+|<", re.S | re.I)
 _NAME = re.compile(r"<(/?)([a-zA-Z!?][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -58,6 +63,7 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_TAGS = set("nav header footer aside form button select dialog menu iframe head".split())
+HEAD_TAGS = set("base head html link meta".split())  # a head ends at any other
 NEVER_ASIDE = set("html body main article".split())
 ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo related "
@@ -107,10 +113,14 @@ def element_ends(page: list[Token]) -> dict[int, int]:
     opened, ends = defaultdict(list), {}
     for place, token in enumerate(page):
         name = token.name
+        if not name and opened["head"] and token.text.strip():
+            ends.update((first, place) for first in opened.pop("head"))
         if not name or name in VOID:
             continue
         if opened["p"] and name != "p" and name not in INLINE or name == "p" and not token.closing:
             ends.update((first, place) for first in opened.pop("p", ()))
+        if opened["head"] and name not in HEAD_TAGS:
+            ends.update((first, place) for first in opened.pop("head"))
         if not token.closing:
             opened[name].append(place)
         elif opened[name]:
@@ -118,20 +128,27 @@ def element_ends(page: list[Token]) -> dict[int, int]:
     return ends
 
 
-def main_slots(page: list[Token]) -> Iterator[tuple[int, Token]]:
-    """Tokens outside menus, adverts and the like, with their places."""
-    ends, after = element_ends(page), 0
-    core = [place for place, t in enumerate(page) if not t.closing and t.name in ("main", "h1")]
-    core = sorted(core + [place for place, t in enumerate(page) if not t.closing and t.name == "article"][:1])
+def main_slots(page: list[Token], hints: bool = True) -> Iterator[tuple[int, Token, bool]]:
+    """Tokens outside menus, adverts and the like, with their places, and whether
+    they are in an article."""
+    ends, after, article = element_ends(page), 0, 0
+    opened = lambda *names: [place for place, t in enumerate(page) if not t.closing and t.name in names]
+    holders = sorted(opened("main") + opened("article")[:1])
+    core = sorted(holders + opened("h1"))
+    holds = lambda places, place, end: bisect_left(places, place) < bisect_left(places, end)
     for place, token in enumerate(page):
         if place < after:
             continue
-        if (token.aside or token.hint) and not token.closing and token.name not in VOID:
+        if not token.closing and token.name not in VOID:
             end = ends.get(place, len(page))
-            if token.aside or bisect_left(core, place) == bisect_left(core, end):
+            title = token.name == "header" and place < article
+            if (token.aside and not title and not holds(holders, place, end)
+                    or hints and token.hint and not holds(core, place, end)):
                 after = end
                 continue
-        yield place, token
+            if token.name == "article":
+                article = max(article, end)
+        yield place, token, place < article
 
 
 @dataclass
@@ -153,12 +170,15 @@ class Wrapper:
             at = later[0] + 1 if later else at
         return places
 
-    def blocks(self, page: list[Token]) -> list[tuple[int, str]]:
+    def blocks(self, page: list[Token]) -> list[tuple[int | None, str]]:
         """The page's text blocks, each with a hash of its words and the fixed tag
-        before it."""
+        before it, or None for those of an article, which are never template."""
         places = [(place, i) for i, place in enumerate(self.match(page)) if place is not None]
         found = []
-        for place, block in text_blocks(page):
+        for place, block, inside in text_blocks(page):
+            if inside:
+                found.append((None, block))
+                continue
             before = bisect_right(places, (place,))
             group = places[before - 1][1] if before else -1
             key = blake2b(f"{group} {block}".encode("utf-8", "replace"), digest_size=8).digest()
@@ -196,19 +216,25 @@ def infer(pages: list[list[Token]]) -> Wrapper:
     return wrapper
 
 
-def text_blocks(page: list[Token]) -> Iterator[tuple[int, str]]:
-    """Text blocks outside menus, adverts and the like, with their places."""
-    first, parts = 0, []
-    for place, token in [*main_slots(page), (len(page), Token("/html"))]:
+def text_blocks(page: list[Token]) -> list[tuple[int, str, bool]]:
+    """Text blocks outside menus, adverts and the like, with their places, and
+    whether they are in an article.  Names that would leave no text don't count."""
+    return _joined(main_slots(page)) or _joined(main_slots(page, hints=False))
+
+
+def _joined(slots: Iterator[tuple[int, Token, bool]]) -> list[tuple[int, str, bool]]:
+    found, first, inside, parts = [], 0, False, []
+    for place, token, in_article in [*slots, (0, Token("/html"), False)]:
         if not token.tag:
-            first = first if parts else place
+            first, inside = (first, inside) if parts else (place, in_article)
             parts.append(html.unescape(token.text))
         elif token.name == "br":
             parts += [" "] if parts else []
         elif token.name not in INLINE:
             if block := " ".join("".join(parts).split()):
-                yield first, block
+                found.append((first, block, inside))
             parts = []
+    return found
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -233,7 +259,8 @@ def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
             hosts, keys = [], []
             for host, page, fixed in zip(*(part.column(name).to_pylist() for name in ("host_id", "html", "fixed"))):
-                if found := {key for key, _ in Wrapper(fixed or []).blocks(tokens(page or ""))}:
+                if blocks := Wrapper(fixed or []).blocks(tokens(page or "")):
+                    found = {key for key, _ in blocks if key is not None}
                     keys += [0, *found]
                     hosts += [host] * (len(found) + 1)
             yield pa.record_batch({"host_id": pa.array(hosts, pa.int64()), "key": pa.array(keys, pa.int64())})

@@ -7,8 +7,9 @@ The rest is learned from labelled documents: a page belongs to the document
 whose number is the first one in its path, and documents of low quality or
 toxic ones speak for blocking.  Spark's FP-growth mines the combinations of URL
 parts that are frequent among labelled pages; those that lead to one verdict
-with enough confidence and support become association rules.  A URL without a
-listed rule gets the verdict of its most confident association rule, or is
+with enough confidence and support become association rules.  Parts that always
+come together are one item, so a long URL that many pages repeat has few
+combinations; any of the item's parts stands for it.  A URL without a listed rule gets the verdict of its most confident association rule, or is
 allowed if none fits.
 
 URLs of the same parts (numbers count as equal) are judged once: the parts of
@@ -26,7 +27,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridiron.llm.staging import Stage
+from gridiron.llm.staging import Stage, broadcast_checked
 from gridiron.llm.text_columns import ascii_lower
 from gridiron.sources.tables import read_table
 
@@ -42,6 +43,7 @@ RULES = (
 MIN_COUNT = 20  # labelled URLs that hold a combination, however many there are
 MIN_CONFIDENCE = 0.8
 MAX_PARTS = 3  # of a rule
+SAMPLE = 1_000_000  # most labelled URLs that rules are mined from
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -79,6 +81,24 @@ def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
             .select("parts", "verdict"))
 
 
+def url_items(labelled: DataFrame) -> DataFrame:
+    """``part, item`` of the parts in at least ``MIN_COUNT`` of the ``labelled`` URLs,
+    which have a ``url_id`` and ``parts``.  Parts of exactly the same URLs share an
+    item: their numbers of URLs and two sums of the URLs' hashes are equal."""
+    held = labelled.select("url_id", F.explode("parts").alias("part")).groupBy("part").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("url_id")).alias("a"),
+        F.sum(F.hash("url_id").cast("bigint")).alias("b"))
+    return held.where(F.col("n") >= MIN_COUNT).select("part", F.hex(F.xxhash64("n", "a", "b")).alias("item"))
+
+
+def with_items(labelled: DataFrame, items: DataFrame) -> DataFrame:
+    """``labelled`` URLs with their items as ``parts``."""
+    held = (labelled.select("url_id", F.explode("parts").alias("part")).join(items, "part")
+            .groupBy("url_id").agg(F.collect_set("item").alias("items")))
+    return labelled.join(held, "url_id", "left").select(
+        F.coalesce("items", F.array().cast("array<string>")).alias("parts"), "verdict")
+
+
 def association_rules(labelled: DataFrame) -> DataFrame:
     """``rule_id, parts, verdict, confidence, support`` mined from URLs with
     ``parts`` and a ``verdict``."""
@@ -104,15 +124,20 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES) -> Dat
              .withColumn("parts", url_parts(F.col("host"), F.col("path")))
              .withColumn("form", F.xxhash64("parts")))
 
-    labelled = Stage(labelled_pages(pages, labels), "labelled-urls").df
-    mined = Stage(association_rules(labelled), "url-rules").df
+    labelled = Stage(labelled_pages(pages, labels), "labelled-urls").df.withColumn("url_id", F.monotonically_increasing_id())
+    share = min(1.0, SAMPLE / max(labelled.count(), 1))
+    labelled = labelled.where(F.pmod(F.xxhash64("url_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    items = Stage(url_items(labelled), "url-items").df
+    mined = Stage(association_rules(with_items(labelled, items)), "url-rules").df
     forms = pages.where("listed is null").groupBy("form").agg(F.first("parts").alias("parts"))
-    index = mined.select("rule_id", F.size("parts").alias("n"), "verdict", "confidence", "support", F.explode("parts").alias("part"))
-    fitting = (forms.select("form", F.explode("parts").alias("part")).join(index, "part")
+    index = mined.select("rule_id", F.size("parts").alias("n"), "verdict", "confidence", "support", F.explode("parts").alias("item"))
+    fitting = (forms.select("form", F.explode("parts").alias("part")).join(items, "part").select("form", "item").distinct()
+               .join(index, "item")
                .groupBy("form", "rule_id", "verdict", "n", "confidence", "support").count().where("count = n"))
     surest = Window.partitionBy("form").orderBy(F.desc("confidence"), F.desc("n"), F.desc("support"), "rule_id")
-    judged = (fitting.withColumn("rank", F.row_number().over(surest)).where("rank = 1")
-              .select("form", F.col("verdict").alias("learned"), "confidence"))
+    judged = Stage(fitting.withColumn("rank", F.row_number().over(surest)).where("rank = 1")
+                   .select("form", F.col("verdict").alias("learned"), "confidence"), "judged-urls")
+    judged = broadcast_checked(judged)
     return (pages.join(judged, "form", "left")
             .select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
                     F.coalesce("listed.verdict", "learned", F.lit("allow")).alias("verdict"),
