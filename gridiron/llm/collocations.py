@@ -39,9 +39,13 @@ INSIDE = 80  # per cent of a phrase's occurrences that a longer one may hold
 TOP = 2_000
 
 SHARDS = 3
+PARTS = 12  # of the texts, dealt to the shards
+#: Parts in which phrases are named, one range after the other.  Most phrases are in
+#: the first; later tasks name only those that are still without a text.
+NAMING = ((0, 1), (1, 3), (3, 12))
 SPAN = 1 << 20  # bytes scanned at a time
 SLOTS = (1 << 20, 1 << 26)  # least and most slots; in between one per 64 bytes of text
-BITS = (1 << 20, 1 << 29)  # the same for bits, one per 4 bytes, that tell frequent phrases
+BITS = (1 << 20, 1 << 29)  # the same for bits, one per 8 bytes, that tell frequent phrases
 NAMED = 1 << 20  # phrases that a task remembers to have named
 
 _PIECES = np.zeros(256, bool)
@@ -151,7 +155,7 @@ def marked(places: DataFrame, size: int) -> np.ndarray:
 
 
 def count_phrases(docs: DataFrame, n_bytes: int) -> tuple[Stage | None, int]:
-    """``phrase_id, start, n_words, n`` of every phrase in ``docs`` (``shard, lang,
+    """``phrase_id, start, n_words, n`` of every phrase in ``docs`` (``part, lang,
     text``) with ``n`` of at least ``MIN_COUNT``, and the number of scans."""
     size = table_size(SLOTS, n_bytes // 64)
     shift = 64 - (size.bit_length() - 1)
@@ -159,7 +163,7 @@ def count_phrases(docs: DataFrame, n_bytes: int) -> tuple[Stage | None, int]:
     counted, last, step = None, 0, 0
     frequent = F.col("n") >= MIN_COUNT
     while step < last + SHARDS:
-        shard = docs.where(F.col("shard") == step % SHARDS).select("lang", "text")
+        shard = docs.where(F.col("part") % SHARDS == step % SHARDS).select("lang", "text")
         rows = shard.mapInArrow(_scan_shard(step, slots), _COUNTED)
         if counted:
             rows = rows.union(counted.df.where(frequent | (F.col("start") + SHARDS > step)))
@@ -220,19 +224,26 @@ def _name_phrases(table: np.ndarray) -> Callable:
 def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, n`` of phrases of 1 to ``MOST_WORDS`` words that occur at
     least ``MIN_COUNT`` times, and ``lang, n``, the words of each language."""
-    texts = docs.select(F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS)).cast("int").alias("shard"),
+    texts = docs.select(F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int").alias("part"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    texts = Stage(texts.where(F.octet_length("text") > 0), "phrase-texts", "shard")
+    texts = Stage(texts.where(F.octet_length("text") > 0), "phrase-texts", "part")
     n_bytes = texts.df.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     counted, _ = count_phrases(texts.df, n_bytes)
     frequent = counted.df.where(F.col("n") >= MIN_COUNT).select("phrase_id", "n")
-    size = table_size(BITS, n_bytes // 4)
+    size = table_size(BITS, n_bytes // 8)
     places = F.explode(F.array(*[F.shiftrightunsigned("phrase_id", shift).bitwiseAND(size - 1)
                                  for shift in _probes(size.bit_length() - 1)]))
-    named = Stage(texts.df.select("lang", "text").mapInArrow(
-        _name_phrases(marked(frequent.select(places), size)), "phrase_id bigint, lang string, phrase string, n_words bigint")
-        .groupBy("phrase_id", "lang", "phrase").agg(F.sum("n_words").alias("n_words")), "phrase-names").df
-    words = named.where("phrase_id is null").select("lang", F.col("n_words").alias("n"))
+    named, unnamed = None, frequent
+    for first, last in NAMING:
+        rows = texts.df.where(F.col("part").between(first, last - 1)).select("lang", "text").mapInArrow(
+            _name_phrases(marked(unnamed.select(places), size)), "phrase_id bigint, lang string, phrase string, n_words bigint")
+        rows = Stage(rows.groupBy("phrase_id", "lang", "phrase").agg(F.sum("n_words").alias("n_words")), "phrase-names").df
+        if last < PARTS:
+            unnamed = Stage(unnamed.join(rows.select("phrase_id"), "phrase_id", "left_anti"), "unnamed-phrases").df
+        named = named.union(rows) if named else rows
+    words = named.where("phrase_id is null").groupBy("lang").agg(F.sum("n_words").alias("n"))
+    # A phrase in the table by chance alone may be named twice.
+    named = named.where("phrase_id is not null").select("phrase_id", "lang", "phrase").distinct()
     return named.join(frequent, "phrase_id").select("lang", "phrase", "n"), words
 
 
