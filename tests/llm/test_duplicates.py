@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from gridiron.llm import minhash_dedup
+from gridiron.llm import line_dedup, minhash_dedup
 from gridiron.llm.components import components
 from gridiron.llm.embedding_dedup import near_vectors
 from gridiron.llm.line_dedup import LineIndex, drop_repeated_lines
@@ -104,9 +104,41 @@ def test_repeated_lines_stay_in_the_last_document_only(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_runs_of_lines_are_merged_by_level(spark):
+def test_lines_equal_brute_force_with_any_number_of_batches(spark, monkeypatch):
+    rng = random.Random(8)
+    common = [f"Line {i} of a licence that many documents have, word by word." for i in range(30)]
+    pads = ["", " ", "\t\r", "\x0b", "\xa0"]
+    texts = [None, "", "\n", "short\nshort", "\n".join(common) * 3]
+    for _ in range(150):
+        lines = [rng.choice(pads) + rng.choice([str.upper, str])(rng.choice(common)) + rng.choice(pads) for _ in range(rng.randrange(5))]
+        texts.append("\n".join(lines + [f"own {rng.random()}"] * rng.randrange(3)))
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip("\x20\t\n\x0b\x0c\r"))
+    holders = {}
+    for i, text in enumerate(texts):
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    drops = lambda i, line: len(key(line)) >= 40 and len(holders[key(line)]) >= 5 and max(holders[key(line)]) != i
+    expected = {i: "\n".join(x for x in (t or "").split("\n") if not drops(i, x)) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for first, batches in ((1_000, 1), (20, 4), (1, 9)):
+        monkeypatch.setattr(line_dedup, "FIRST_BATCH", first)
+        assert line_dedup.in_doubling_batches(len(texts))[0] == batches
+        assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == expected
+
+
+def test_a_text_of_many_dropped_lines_finishes(spark):
+    line = "This line of more than forty characters is on many pages."
+    text = "\n".join(f"{i}\n{line}" for i in range(100_000))
+    docs = spark.createDataFrame([(i, text if i == 0 else line) for i in range(5)], "doc_id bigint, text string")
+    found = drop_repeated_lines(docs).where("doc_id = 0").first()
+    assert found["text"] == "\n".join(map(str, range(100_000))) and found["n_dropped"] == 100_000
+
+
+def test_runs_hold_new_keys_and_are_merged_by_level(spark):
     index = LineIndex()
     for i in range(9):
         index.add(spark.createDataFrame([(i, 1, 1), (i, 1, 1), (i, 10 + i, 0)], "doc_id bigint, hash bigint, check int"))
     assert [len(level) for level in index.levels] == [1, 2]
+    new = sorted(r["hash"] for level in index.levels for run in level for r in run.df.where("not known").collect())
+    assert new == [1, *range(10, 19)]
     assert [tuple(r) for r in index.frequent().collect()] == [(1, 1, 9, 8)]
