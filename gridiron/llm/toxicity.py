@@ -5,14 +5,17 @@ reported speech.  Small transducers read a clause's classes in order - one for
 the attack, one for its target, one for negation before it, one for a reporting
 verb before it.  They are composed: all read in step, and at the end of the
 clause their states together name its kind, such as an aimed insult or a
-reported one.  A document's score is the chance that at least one of its
-matched clauses makes it toxic; isolated words of the other classes count for
-nothing.
+reported one.  Each kind has a chance of making its document toxic: from the
+start an aimed insult weighs more than a lone word, and a denied or a reported
+one less.  A document's score is the chance that at least one of its matched
+clauses makes it toxic; isolated words of the other classes count for nothing.
 
 What is learned from labels: further insults, as word stems that toxic documents
-use in several contexts and others don't, and the weight of each kind of
+use in several contexts and others don't, and the chance of each kind of
 clause.  The contexts count, since copies of one toxic document share all its
-words.  Up to ``SAMPLE`` documents of each label are used.
+words.  The clauses of a toxic document share the blame for it by their chances,
+so a denied insult beside a direct one takes little of it.  Up to ``SAMPLE``
+documents of each label are used.
 
 Null and empty texts score 0.  Without labels only the listed words count.  An
 empty table gives an empty result; further columns are ignored.
@@ -66,9 +69,12 @@ TRANSDUCERS = (
      ("", "insult"): "own", ("", "threat"): "own"},
 )
 
-#: Chance that a clause makes its document toxic, before any is seen, and how
-#: many clauses that counts for.
-PRIOR, PRIOR_WEIGHT = {"insult": 0.6, "threat": 0.05}, 2.0
+#: Chance that an aimed clause makes its document toxic, before any is seen, what
+#: other states leave of it, and how many clauses that counts for.
+PRIOR = {"insult": 0.6, "threat": 0.1}
+WEAKENED = {"": 0.6, "denied": 0.25, "reported": 0.4}
+PRIOR_WEIGHT = 2.0
+ROUNDS = 50  # of sharing the blame
 
 _LETTERS = np.ones(256, bool)
 _LETTERS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
@@ -103,6 +109,25 @@ def _stems(words: Words, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(whole), words.head_hash(n_bytes)[whole]
 
 
+def prior(kind: tuple) -> float:
+    """Chance that a clause of this kind makes its document toxic, without labels."""
+    return PRIOR[kind[0]] * float(np.prod([WEAKENED.get(state, 1.0) for state in kind[1:]]))
+
+
+def shared_blame(uses: np.ndarray, toxic: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Chance of each kind of clause, by expectation maximization from ``start``.
+
+    ``uses`` has a row for each document and a column for each kind, ``toxic`` a 1
+    for each toxic document.
+    """
+    chance = start
+    for _ in range(ROUNDS):
+        score = 1 - np.exp(uses @ np.log1p(-chance))
+        blame = (toxic / np.maximum(score, 1e-9)) @ uses * chance
+        chance = np.minimum(0.99, (blame + PRIOR_WEIGHT * start) / (uses.sum(axis=0) + PRIOR_WEIGHT))
+    return chance
+
+
 @dataclass
 class Grammar:
     """Sorted hashes of insult stems by length, and the chance of each kind of
@@ -141,7 +166,7 @@ class Grammar:
     def score(self, clauses: Counter) -> float:
         clean = 1.0
         for kind, n in clauses.items():
-            clean *= (1 - self.chance.get(kind, PRIOR[kind[0]])) ** n
+            clean *= (1 - self.chance.get(kind, prior(kind))) ** n
         return 1 - clean
 
 
@@ -204,19 +229,26 @@ def learn(sample: DataFrame) -> Grammar:
             F.least("contexts", USES * F.col("docs")), F.coalesce("count", F.lit(0)), counts[1], counts[0], used.count()))
     grammar = Grammar(_by_length(used.select("n_bytes", "stem").collect()), {})
 
-    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label = batch.column(1).to_numpy()
             for lo, data, bounds in blocks(batch.column(0)):
-                rows = [(list(kind), int(label[lo + i])) for i, found in enumerate(grammar.clauses(data, bounds)) for kind in found]
-                yield pa.record_batch({"kind": pa.array([r[0] for r in rows], pa.list_(pa.string())),
-                                       "label": pa.array([r[1] for r in rows], pa.int32())})
-
-    seen = sample.select("text", "label").mapInArrow(kinds, "kind array<string>, label int").groupBy("kind").agg(
-        F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    for row in seen.collect():
-        prior = PRIOR[row["kind"][0]]
-        grammar.chance[tuple(row["kind"])] = min(0.99, (row["toxic"] + PRIOR_WEIGHT * prior) / (row["n"] + PRIOR_WEIGHT))
+                rows = [(lo + i, list(kind), n) for i, found in enumerate(grammar.clauses(data, bounds)) for kind, n in found.items()]
+                row, kind, n = zip(*rows) if rows else ((), (), ())
+                part = batch.take(pa.array(row, pa.int64()))
+                yield pa.record_batch({"doc_id": part.column(1), "label": part.column(2),
+                                       "kind": pa.array(kind, pa.list_(pa.string())), "n": pa.array(n, pa.int64())})
+
+    # a few rows for each document of the sample
+    seen = sample.select("text", F.col("doc_id").cast("bigint"), F.col("label").cast("int")).mapInArrow(
+        matched, "doc_id bigint, label int, kind array<string>, n bigint").collect()
+    if seen:
+        docs, kinds = sorted({(r["doc_id"], r["label"]) for r in seen}), sorted({tuple(r["kind"]) for r in seen})
+        row, column = {d: i for i, d in enumerate(docs)}, {k: i for i, k in enumerate(kinds)}
+        uses = np.zeros((len(docs), len(kinds)))
+        for r in seen:
+            uses[row[r["doc_id"], r["label"]], column[tuple(r["kind"])]] += r["n"]
+        chance = shared_blame(uses, np.array([label for _, label in docs], float), np.array([prior(k) for k in kinds]))
+        grammar.chance.update(zip(kinds, chance.tolist()))
     return grammar
 
 
