@@ -10,8 +10,10 @@ compatible sequence is found; if there is none it opens a new one.
 A longer document is cut between words into pieces of a full sequence and a rest.
 Nothing is dropped: the pieces of a document, joined, are its text.
 
-Documents are dealt out by their hash in shards of about ``SHARD`` documents, each
-packed by one task, so a common source or cluster is spread over all tasks.
+Documents are dealt out by their hash in shards of about ``SHARD`` documents, or
+``SHARD_BYTES`` of text if they are long, and each shard is packed by one task.  So a
+common source or cluster is spread over all tasks, and so are the pieces of a long
+document.
 
 Null and empty texts are pieces of no words.  A null source or cluster conflicts
 with nothing.  An empty table gives an empty result; further columns are ignored.
@@ -38,6 +40,7 @@ from gridiron.sources.tables import read_table
 WORDS = 2048
 PER_SOURCE = 3
 SHARD = 2048
+SHARD_BYTES = 1 << 24
 
 _PIECES = "shard bigint, doc_id bigint, piece int, n_words int, source string, cluster bigint, text string"
 _PACKS = "pack_id bigint, n_words int, doc_ids array<bigint>, pieces array<int>, texts array<string>"
@@ -98,7 +101,7 @@ def _cut(shards: int) -> Callable:
                         size.append(min(WORDS, n - k * WORDS))
                         text.append(data[a:b].tobytes().decode())
                 part = batch.slice(lo, len(bounds) - 1).take(pa.array(row, pa.int64()))
-                shard = part.column("part").to_numpy() % shards
+                shard = (part.column("part").to_numpy() + np.array(piece, np.int64)) % shards
                 yield pa.record_batch({
                     "shard": shard, "doc_id": part.column("doc_id"), "piece": pa.array(piece, pa.int32()),
                     "n_words": pa.array(size, pa.int32()), "source": part.column("source"), "cluster": part.column("cluster"),
@@ -129,7 +132,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has a unique ``doc_id``, a ``text``, a ``source`` and a ``cluster``
     of copies, which may be null.
     """
-    shards = max(1, -(-docs.count() // SHARD))
+    n_docs, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = max(1, -(-n_docs // SHARD), -(-(size or 0) // SHARD_BYTES))
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.col("source").cast("string").alias("source"),
                        F.col("cluster").cast("bigint").alias("cluster"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("part"))
     return (docs.mapInArrow(_cut(shards), _PIECES).repartition("shard")
