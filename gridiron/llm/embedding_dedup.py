@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,17 @@ from pyspark.sql import functions as F
 
 from gridiron.llm.components import components, linked_groups
 from gridiron.llm.staging import Stage
+from gridiron.llm.textblocks import mix
 from gridiron.sources.tables import read_table
 
 COSINE = 0.9
 REACH = np.sqrt(2 - 2 * COSINE) / 2 + 1e-9  # farthest that a visitor is from a border
 
-CELL_ROWS = 1_000  # distinct vectors that a cell should have, while there are
-MOST_CELLS = 1_024
-SAMPLE, ROUNDS = 10_000, 12  # vectors that k-means sees, and its iterations
+CELL_ROWS = 1_000  # distinct vectors that a cell should have, up to a million of them;
+# beyond that there are as many cells as vectors in a cell, which takes the fewest products
+SAMPLE, SAMPLE_PER_CELL, ROUNDS = 10_000, 8, 12  # vectors that k-means sees at least, and its iterations
 BLOCK = 2_048  # a cell's own vectors in one task
+SCORES = 1 << 22  # products of vectors and centres held at a time
 
 
 def unit_rows(column: pa.Array, width: int) -> np.ndarray:
@@ -66,19 +69,30 @@ class Cells:
         """Each row's own cell, and all cells in which it is compared."""
         score = rows @ self.centres.T
         own = score.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * self.centres @ self.centres.T, 1e-12))
-        border = (score[np.arange(len(rows)), own][:, None] - score) / apart[own]
+        apart = np.sqrt(np.maximum(2 - 2 * self.centres[own] @ self.centres.T, 1e-12))
+        border = (score[np.arange(len(rows)), own][:, None] - score) / apart
         visits = border <= REACH
         visits[np.arange(len(rows)), own] = True
         return own, visits
 
 
+    def parts(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The batch in parts that can be placed at once."""
+        size = max(1, min(BLOCK, SCORES // len(self.centres)))
+        return (batch.slice(i, size) for i in range(0, batch.num_rows, size))
+
+
+def cell_count(vectors: int) -> int:
+    return min(-(-vectors // CELL_ROWS), isqrt(vectors) + 1)
+
+
 def spherical_kmeans(rows: np.ndarray, k: int) -> np.ndarray:
     """Centres of length one; each is the mean direction of its rows."""
     pick = np.random.default_rng(7).choice(len(rows), k, replace=False)
     centres = rows[np.sort(pick)]
     for _ in range(ROUNDS):
-        own = (rows @ centres.T).argmax(axis=1)
+        size = max(1, SCORES // k)
+        own = np.concatenate([(rows[i:i + size] @ centres.T).argmax(axis=1) for i in range(0, len(rows), size)])
         sums = np.zeros_like(centres)
         np.add.at(sums, own, rows)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -86,6 +100,11 @@ def spherical_kmeans(rows: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
+def block_of(vec_ids: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """A block for each vector, by the hash of its id, as ids may come in steps."""
+    return (mix(vec_ids.astype(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
+
+
 _DEALT = "cell int, block int, visitor int, home int, vec_id bigint, copies bigint, visits binary, embedding array<double>"
 
 
@@ -93,9 +112,9 @@ def _deal(cells: Cells, width: int) -> Callable:
     """Copies of each vector for the blocks in which it is compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, BLOCK) for i in range(0, batch.num_rows, BLOCK)):
+            for part in cells.parts(batch):
                 own, visits = cells.place(unit_rows(part.column("embedding"), width))
-                mine = part.column("vec_id").to_numpy() % cells.blocks[own]
+                mine = block_of(part.column("vec_id").to_numpy(), cells.blocks[own])
                 row, cell = np.nonzero(visits)
                 count = cells.blocks[cell]
                 row, cell = np.repeat(row, count), np.repeat(cell, count)
@@ -225,16 +244,18 @@ def _links(classes: DataFrame, total: int, width: int) -> DataFrame:
     """Rows ``a, b, n_links``: links between groups, and numbers of links."""
     classes = classes.select("vec_id", "copies", "embedding")
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
-    sample = classes.where(part < 1_000_000 * min(1.0, SAMPLE / total)).select("embedding").toArrow()
+    n_cells = cell_count(total)
+    sample = classes.where(part < 1_000_000 * min(1.0, max(SAMPLE, SAMPLE_PER_CELL * n_cells) / total)).select("embedding").toArrow()
     if not sample.num_rows:
         sample = classes.select("embedding").limit(1).toArrow()
     rows = unit_rows(sample.column(0).combine_chunks(), width)
-    cells = Cells(spherical_kmeans(rows, min(len(rows), MOST_CELLS, -(-total // CELL_ROWS))), np.ones(1, int))
+    cells = Cells(spherical_kmeans(rows, min(len(rows), n_cells)), np.ones(1, int))
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, n = np.unique(cells.place(unit_rows(batch.column(0), width))[0], return_counts=True)
-            yield pa.record_batch({"cell": own.astype(np.int64), "n": n.astype(np.int64)})
+            for part in cells.parts(batch):
+                own, n = np.unique(cells.place(unit_rows(part.column(0), width))[0], return_counts=True)
+                yield pa.record_batch({"cell": own.astype(np.int64), "n": n.astype(np.int64)})
 
     sizes = classes.select("embedding").mapInArrow(homes, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()
     blocks = np.ones(len(cells.centres), int)
