@@ -3,9 +3,9 @@ import re
 
 import numpy as np
 
-from gridiron.llm import line_dedup, minhash_dedup
+from gridiron.llm import embedding_dedup, line_dedup, minhash_dedup
 from gridiron.llm.components import components
-from gridiron.llm.embedding_dedup import near_vectors
+from gridiron.llm.embedding_dedup import block_of, cell_count, near_vectors
 from gridiron.llm.line_dedup import LineIndex, drop_repeated_lines
 from gridiron.llm.minhash_dedup import near_duplicates, shingle_sets, signatures
 
@@ -91,6 +91,31 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_ids_in_steps_fill_all_blocks_and_cells_grow():
+    blocks = block_of(np.arange(0, 50_000_000, 1_000), np.full(50_000, 25))
+    assert np.bincount(blocks, minlength=25).min() > 1_800
+    assert [cell_count(n) for n in (1, 5_000, 1_000_000, 100_000_000)] == [1, 5, 1_000, 10_001]
+
+
+def test_a_cell_of_several_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 150)
+    rng = np.random.default_rng(9)
+    rows = np.repeat(rng.normal(size=(30, 8)), 20, axis=0) + rng.normal(size=(600, 8)) * 0.3
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    ids = [i * 1_000 for i in range(600)]
+    plain = embedding_dedup._deal
+
+    def in_blocks(cells, width):
+        return plain(embedding_dedup.Cells(cells.centres, np.full(len(cells.centres), 7)), width)
+
+    monkeypatch.setattr(embedding_dedup, "_deal", in_blocks)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, rows)], "vec_id bigint, embedding array<double>")
+    root = _smallest(np.argwhere(np.triu(linked, 1)).tolist(), range(600))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(vectors).collect()}
+    assert found == {i * 1_000: (int(linked[i].sum()) - 1, root[i] * 1_000) for i in range(600)}
+
+
 def test_repeated_lines_stay_in_the_last_document_only(spark):
     line = "This line of more than forty characters is on many pages."
     rare = "This line of more than forty characters is on four pages."
