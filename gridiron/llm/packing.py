@@ -126,14 +126,19 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "texts": pa.array([[texts[m] for m in p.members] for p in packs], pa.list_(pa.string()))})
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def shard_count(docs: DataFrame) -> int:
+    """Shards that documents need, by their number and by their bytes."""
+    n_docs, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, -(-n_docs // SHARD), -(-(size or 0) // SHARD_BYTES))
+
+
+def pack_documents(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """``pack_id, n_words, doc_ids, pieces, texts``, one row a sequence.
 
     ``docs`` has a unique ``doc_id``, a ``text``, a ``source`` and a ``cluster``
-    of copies, which may be null.
+    of copies, which may be null.  They are counted unless ``shards`` is given.
     """
-    n_docs, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = max(1, -(-n_docs // SHARD), -(-(size or 0) // SHARD_BYTES))
+    shards = shards or shard_count(docs)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.col("source").cast("string").alias("source"),
                        F.col("cluster").cast("bigint").alias("cluster"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("part"))
     return (docs.mapInArrow(_cut(shards), _PIECES).repartition("shard")
@@ -144,4 +149,5 @@ def document_packs(spark: SparkSession, root: str) -> DataFrame:
     """Sequences of all rows of ``documents``, near-duplicates kept apart."""
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
     copies = Stage(near_duplicates(docs).select("doc_id", F.col("component_id").alias("cluster")), "clusters")
-    return pack_documents(docs.select("doc_id", "text", "source").join(broadcast_checked(copies), "doc_id"))
+    clustered = docs.select("doc_id", "text", "source").join(broadcast_checked(copies), "doc_id")
+    return pack_documents(clustered, shard_count(docs))  # counted before the join, which may shuffle the texts
