@@ -50,15 +50,15 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def write_json_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = WEEKLY_PARTITIONS) -> None:
-    """Persist ``df`` as JSON lines for other tools, in a folder for each value of
-    ``partition_by``, replacing an earlier copy.
+    """Persist ``df`` as gzipped JSON lines for other tools, in a folder for each value
+    of ``partition_by``, replacing an earlier copy.
 
     The records repeat the folder's values, since a folder name can't tell an
     empty text from null.
     """
     folders = {f"by_{c}": F.col(c) for c in partition_by}
     (df.withColumns(folders).hint("rebalance", *folders).write.mode("overwrite").options(**JSON_OPTIONS)
-       .partitionBy(*folders).json(path))
+       .partitionBy(*folders).json(path, compression="gzip"))
 
 
 def read_json_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from gridiron.plans import landing as L
 from gridiron.plans import landing_sql as S
 from gridiron.plans import profiles, profiles_sql
+from gridiron.sources.files import read_json_dataset, write_json_dataset
 from gridiron.testing import assert_matches_sql, same_rows
 
 
@@ -115,3 +117,14 @@ def test_upsert_reads_touched_partitions_only(spark, scratch):
     plan = touched._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: []" not in plan and "DataFilters: []" in plan
     assert len(touched.inputFiles()) == 8 and touched.rdd.getNumPartitions() <= 2
+
+
+def test_json_dataset_is_compressed(spark, scratch):
+    """Plays made up for the test."""
+    plays = spark.range(5_000).select(
+        "id", F.lit(2019).alias("season"), F.lit("regular").alias("season_type"), F.lit(1).alias("week"),
+        F.lit("a run for no gain to the 20").alias("play_text"))
+    write_json_dataset(plays, f"{scratch}/plays")
+    sizes = [os.path.getsize(os.path.join(d, n)) for d, _, names in os.walk(f"{scratch}/plays") for n in names]
+    assert 0 < sum(sizes) < 5_000 * 20
+    assert sorted(read_json_dataset(spark, f"{scratch}/plays", plays.schema).collect()) == sorted(plays.collect())
