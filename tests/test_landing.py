@@ -128,3 +128,30 @@ def test_json_dataset_is_compressed(spark, scratch):
     sizes = [os.path.getsize(os.path.join(d, n)) for d, _, names in os.walk(f"{scratch}/plays") for n in names]
     assert 0 < sum(sizes) < 5_000 * 20
     assert sorted(read_json_dataset(spark, f"{scratch}/plays", plays.schema).collect()) == sorted(plays.collect())
+
+
+def test_upsert_shuffles_whole_rows_once(spark, scratch, monkeypatch):
+    """Landings made up for the test."""
+    from pyspark.sql import DataFrameWriter
+
+    from gridiron.operators import landing
+    ddl = "id bigint, season bigint, v string, landed_at timestamp"
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    plans = []
+
+    def parquet(writer, path, *args, write=DataFrameWriter.parquet, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 10, raising=False)
+    schema = spark.createDataFrame([], ddl).schema
+    rows = [(i, 2019 + i % 2, version, at) for i in range(100) for version, at in (("old", t1), ("new", t2))]
+    for _ in range(2):
+        stored = landing.upsert(spark, spark.createDataFrame(rows, ddl), f"{scratch}/store", "id", ["season"], schema)
+        assert sorted((r.id, r.season, r.v) for r in stored.collect()) == [(i, 2019 + i % 2, "new") for i in range(100)]
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    # A record that changes its partition within a batch still has one row.
+    moved = spark.createDataFrame([(1, None, "old", t1), (1, 2020, "new", t2)], ddl)
+    stored = landing.upsert(spark, moved, f"{scratch}/moved", "id", ["season"], schema)
+    assert [(r.id, r.season, r.v) for r in stored.collect()] == [(1, 2020, "new")]
